@@ -4,7 +4,8 @@ A load replaces the raw copy of the snapshot (stamped with load time and
 source file), labels rows with the hard rules, writes the rejects to
 quarantine under the snapshot's id (so a rerun of the same snapshot
 replaces rather than repeats them), upserts the rest by key and gates the
-result.
+result. Rows carry the snapshot's time: a later snapshot replaces every
+column of matched keys, while reloading the same snapshot changes no row.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from stratum.spec import TableSpec
 
 SNAPSHOT_ID = "_snapshot_id"
 PROCESSED_AT = "_silver_processed_ts"
+SNAPSHOT_TS = "_snapshot_ts"
 
 
 @dataclass(frozen=True)
@@ -62,11 +64,18 @@ class DimensionTables:
         return f"{self.root}/gate_results"
 
 
-def snapshot_id(snapshot: DataFrame) -> str:
-    """A stable id of a snapshot: a hash of its files' paths and modification times."""
+def snapshot_identity(snapshot: DataFrame) -> tuple[str, object]:
+    """(id, time) of a snapshot: a hash of its files' paths and modification times, and the latest of those times.
+
+    The id names the snapshot's quarantine partition, so reloading it replaces
+    its rejects; the time orders snapshots, so reloading one changes no row.
+    """
     files = snapshot.select(F.concat_ws("@", F.col("_metadata.file_path"),
-                                        F.col("_metadata.file_modification_time").cast("string")).alias("f"))
-    return files.agg(F.sha2(F.concat_ws(",", F.sort_array(F.collect_set("f"))), 256)).first()[0][:16]
+                                        F.col("_metadata.file_modification_time").cast("string")).alias("f"),
+                            F.col("_metadata.file_modification_time").alias("t"))
+    row = files.agg(F.sha2(F.concat_ws(",", F.sort_array(F.collect_set("f"))), 256).alias("id"),
+                    F.max("t").alias("t")).first()
+    return row["id"][:16], row["t"]
 
 
 def load_dimension(spark: SparkSession, data_dir: str, spec: TableSpec, tables: DimensionTables,
@@ -74,7 +83,7 @@ def load_dimension(spark: SparkSession, data_dir: str, spec: TableSpec, tables:
     """Load the snapshot of `spec` into its typed table; return the gate's verdict."""
     use_utc(spark)
     raw_name = RAW_TABLES[spec.label]
-    sid = snapshot_id(read_table(spark, data_dir, raw_name))
+    sid, taken_at = snapshot_identity(read_table(spark, data_dir, raw_name))
     read_snapshot(spark, data_dir, raw_name).write.mode("overwrite").parquet(tables.raw)
 
     stage = f"{tables.staging}/{SNAPSHOT_ID}={sid}"
@@ -87,8 +96,8 @@ def load_dimension(spark: SparkSession, data_dir: str, spec: TableSpec, tables:
     if not rejects.isEmpty():
         (rejects.withColumn(SNAPSHOT_ID, F.lit(sid)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(SNAPSHOT_ID).parquet(tables.quarantine))
-    upsert_by_key(spark, passing(staged).select(*spec.columns, PROCESSED_AT), tables.typed, spec.keys,
-                  spec.buckets)
+    upsert_by_key(spark, passing(staged).select(*spec.columns, PROCESSED_AT, F.lit(taken_at).alias(SNAPSHOT_TS)),
+                  tables.typed, spec.keys, spec.buckets, sequence=(SNAPSHOT_TS,))
     return run_gate(typed_dimension(spark, spec, tables), spec.checks, spec.name, tables.gate_results, run_log)
 
 

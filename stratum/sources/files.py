@@ -22,14 +22,25 @@ from pyspark.sql.utils import AnalysisException
 CSV_COMMON = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 # Writers trim edge blanks by default; landing text must stay exactly as given.
 CSV_WRITE = {**CSV_COMMON, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-# A changed header fails the read instead of binding values to the wrong columns.
+# A changed header fails the read instead of binding values to the wrong columns. Writers put
+# null as an unquoted empty field and empty text as `""`; the reader's null marker is a NUL
+# character so that `""` reads back as empty text instead of null.
 CSV_READ = {**CSV_COMMON, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST",
-            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": "\u0000"}
 
-# A window folder of the landing layout is `batch_NNNN` or, as written by `export_windows`, `batch=NNNN`.
+# A window folder of the landing layout is `batch_NNNN` or, as written by the history replay, `batch=NNNN`.
 WINDOW_IN_PATH = r"batch[_=](\d+)"
 
 
+def feed_folder(landing_root: str, feed: str) -> str:
+    """Landing files of a feed live under `{root}/landing/{feed}/`, one folder per window.
+
+    Paths relative to the root, such as `landing/orders/batch_0003/part-0.csv`,
+    are what the raw tables record as `_source_file`.
+    """
+    return f"{landing_root.rstrip('/')}/landing/{feed}"
+
+
 def window_of_path(path) -> F.Column:
     """The window number NNNN of the folder a landing file sits in."""
     return F.regexp_extract(path, WINDOW_IN_PATH, 1).cast("int")
@@ -68,7 +79,7 @@ def landing_inventory(spark: SparkSession, landing_root: str, feeds: Sequence[st
     """Per feed: window folders holding at least one data file, and whether the feed has landed."""
     parts = []
     for feed in feeds:
-        files = list_files(spark, f"{landing_root.rstrip('/')}/{feed}")
+        files = list_files(spark, feed_folder(landing_root, feed))
         if files is None:
             parts.append(spark.range(1).select(F.lit(feed).alias("feed"),
                                                F.lit(0).cast("bigint").alias("window_folders")))
