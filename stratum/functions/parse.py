@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 # Accepted timestamp text: a date, optionally followed by a space or `T` and
 # hh:mm:ss. Nothing else (no blanks, no other separators) is accepted.
-TIMESTAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2}))?$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2})?$"
 
 # Accepted money text: a plain decimal number, surrounding blanks allowed.
-DECIMAL_PATTERN = r"^\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+))\s*$"
+DECIMAL_PATTERN = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)\s*$"
 
 # Accepted integer text: digits with an optional sign, surrounding blanks allowed.
-INTEGER_PATTERN = r"^\s*([+-]?\d+)\s*$"
+INTEGER_PATTERN = r"^\s*[+-]?\d+\s*$"
 
 MONEY_TYPE = "decimal(10,2)"
 
@@ -32,38 +32,37 @@ def safe_timestamp(c: Column | str) -> Column:
     """Text to a UTC timestamp; anything but the accepted forms is null.
 
     Calendar validity is checked too, so `2023-02-30 10:00:00` is null. The
-    result does not depend on the session time zone.
+    result does not depend on the session time zone. Once the pattern has
+    matched, every part sits at a fixed position, so parts are cut with
+    `substring` rather than more regular expressions.
     """
     c = _col(c)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, TIMESTAMP_PATTERN, i)
+    def part(pos: int, length: int) -> Column:
+        return F.substring(c, pos, length).try_cast("int")
 
-    def clock(i: int) -> Column:
-        return F.coalesce(F.nullif(part(i), F.lit("")).cast("int"), F.lit(0))
-
-    seconds = F.coalesce(F.nullif(part(6), F.lit("")).cast("decimal(8,6)"), F.lit(0).cast("decimal(8,6)"))
-    built = F.try_make_timestamp(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        clock(4), clock(5), seconds, F.lit("UTC"),
-    )
+    timed = F.length(c) == 19
+    clock = [F.when(timed, part(pos, 2)).otherwise(F.lit(0)) for pos in (12, 15)]
+    seconds = F.when(timed, part(18, 2)).otherwise(F.lit(0))
+    built = F.try_make_timestamp(part(1, 4), part(6, 2), part(9, 2), clock[0], clock[1],
+                                 seconds.cast("decimal(8,6)"), F.lit("UTC"))
     # make_timestamp rolls a 60th second into the next minute; such text is rejected instead.
-    leap = F.coalesce(F.nullif(part(6), F.lit("")).cast("int"), F.lit(0)) >= 60
-    return F.when(c.rlike(TIMESTAMP_PATTERN) & ~leap, built)
+    return F.when(c.rlike(TIMESTAMP_PATTERN) & (seconds < 60), built)
 
 
 def safe_decimal(c: Column | str, type_name: str = MONEY_TYPE) -> Column:
-    """Plain decimal text to a decimal, rounded half up; other text or overflow is null."""
+    """Plain decimal text to a decimal, rounded half up; other text or overflow is null.
+
+    The cast itself ignores surrounding blanks; the pattern only admits plain numbers.
+    """
     c = _col(c)
-    number = F.regexp_extract(c, DECIMAL_PATTERN, 1)
-    return F.when(c.rlike(DECIMAL_PATTERN), number.try_cast(type_name))
+    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast(type_name))
 
 
 def safe_int(c: Column | str) -> Column:
     """Integer text to int; decimals such as `4.0`, words and overflow are null."""
     c = _col(c)
-    number = F.regexp_extract(c, INTEGER_PATTERN, 1)
-    return F.when(c.rlike(INTEGER_PATTERN), number.try_cast("int"))
+    return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("int"))
 
 
 def title_case(c: Column | str) -> Column:
