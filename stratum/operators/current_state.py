@@ -72,3 +72,24 @@ def fact_current_state(raw: DataFrame, spec: TableSpec, with_lineage: bool = Fal
 def dimension_current_state(snapshot: DataFrame, spec: TableSpec) -> DataFrame:
     """The typed dimension one snapshot loads into an empty table, in contract columns."""
     return passing(dimension_candidates(snapshot, spec)).select(*spec.columns)
+
+
+def typed_rows_by_window(raw: DataFrame, spec: TableSpec, window_of_file) -> DataFrame:
+    """Rows of the typed table after each landing window is applied, for every window holding a file.
+
+    A key is in the typed table once any of its candidates has passed, and it
+    is never removed, so the size after window w is the number of keys whose
+    first passing candidate lies in a file of a window up to w. The running
+    count is taken over one row per window.
+    """
+    from pyspark.sql.window import Window
+
+    window = window_of_file(F.col(SOURCE_FILE))
+    first = (passing(fact_candidates(raw, spec)).groupBy(*spec.keys).agg(F.min(window).alias("window"))
+             .groupBy("window").agg(F.count(F.lit(1)).alias("new_keys")))
+    windows = raw.select(window.alias("window")).distinct()
+    # One row per window: the running sum runs over a few hundred rows at most per feed.
+    running = Window.orderBy("window").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (windows.join(first, "window", "left")
+            .select(F.lit(spec.label).alias("feed"), "window",
+                    F.sum(F.coalesce("new_keys", F.lit(0))).over(running).alias("typed_rows")))

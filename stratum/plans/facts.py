@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.operators.current_state import fact_candidates, rejected
+from stratum.operators.current_state import fact_candidates, rejected, typed_rows_by_window
 from stratum.operators.quarantine import REASON
 from stratum.retail import (
     FACT_ORDER_ITEMS,
@@ -23,6 +23,7 @@ from stratum.retail import (
     RAW_TABLES,
 )
 from stratum.session import new_run_folder, use_utc
+from stratum.sources.files import window_of_path
 from stratum.sources.tables import read_table, stream_table
 from stratum.spec import TableSpec
 from stratum.streaming.silver import FactTables, drain_fact_stream, gate_fact_table, typed_rows
@@ -79,3 +80,18 @@ def fact_quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def windowed_stream_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed table size of each feed after each landing window, applying windows in order.
+
+    Equal to landing one window at a time and draining each feed's typed
+    stream after it, computed in one pass per feed instead of one drain per
+    window.
+    """
+    use_utc(spark)
+    parts = [typed_rows_by_window(read_table(spark, data_dir, RAW_TABLES[s.label]), s, window_of_path) for s in FACTS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("feed", "window", F.col("typed_rows").cast("bigint").alias("typed_rows"))

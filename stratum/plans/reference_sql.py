@@ -396,6 +396,13 @@ LATE_REVIEW_ARRIVALS_SQL = f"""
     FROM ({typed_fact_sql(FACT_ORDER_REVIEWS, 'raw_order_reviews', lineage=True)}) r
     JOIN ({TYPED_ORDERS_SQL}) o ON r.order_id = o.order_id GROUP BY 1"""
 
+WINDOWED_STREAM_BACKFILL_SQL = " UNION ALL ".join(f"""
+    SELECT '{feed}' AS feed, w."window", (SELECT count(*) FROM (
+             SELECT {', '.join(spec.keys)}, min({window_of('_source_file')}) AS fw
+             FROM ({labelled_fact_sql(spec, table)}) WHERE reason IS NULL GROUP BY ALL) k
+           WHERE k.fw <= w."window") AS typed_rows
+    FROM (SELECT DISTINCT {window_of('_source_file')} AS "window" FROM {table}) w""" for feed, spec, table in FEED_TABLES)
+
 REVIEW_TEXT_ROUND_TRIP_SQL = f"SELECT {', '.join(FACT_ORDER_REVIEWS.raw_columns)} FROM raw_order_reviews"
 
 GEO_FLOATING = frozenset({"geolocation_lat", "geolocation_lng"})
@@ -448,4 +455,5 @@ ORACLES = {
     "orphan_fact_children": ORPHAN_FACT_CHILDREN_SQL,
     "late_review_arrivals": LATE_REVIEW_ARRIVALS_SQL,
     "review_text_round_trip": REVIEW_TEXT_ROUND_TRIP_SQL,
+    "windowed_stream_backfill": WINDOWED_STREAM_BACKFILL_SQL,
 }
