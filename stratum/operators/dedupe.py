@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from stratum.functions.parse import text
 
 _ROW = "__row"
+_SOLO = "__solo"
 
 
 def _keep_one(df: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -40,13 +41,14 @@ def any_null(columns: Sequence[str]) -> Column:
 def greatest_per_key(df: DataFrame, keys: Sequence[str], payload: Sequence[str]) -> DataFrame:
     """One row per key: the greatest by `payload` columns compared as text, nulls lowest.
 
-    Rows with a null key column are not grouped: each stands alone, so every
-    one of them reaches the hard rules (and quarantine) on its own.
+    Rows with a null key column are not grouped: each gets a group of its own
+    (a per-row id), so every one of them reaches the hard rules (and
+    quarantine) on its own, and the input is read once.
     """
-    keyed = df.filter(~any_null(keys))
-    alone = df.filter(any_null(keys))
-    best = _keep_one(keyed, list(keys), [text(c) for c in payload])
-    return best.unionByName(alone)
+    solo = F.when(any_null(keys), F.monotonically_increasing_id())
+    marked = df.withColumn(_SOLO, solo)
+    best = _keep_one(marked, list(keys) + [_SOLO], [text(c) for c in payload])
+    return best.drop(_SOLO)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], sequence: Sequence[str]) -> DataFrame:
