@@ -6,7 +6,6 @@ comes from the `TEST_DATA_DIR` environment variable.
 
 from __future__ import annotations
 
-import os
 import sys
 import tempfile
 from pathlib import Path
@@ -16,9 +15,6 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).parent))
 
-DATA_ROOT = Path(os.environ["TEST_DATA_DIR"])
-
-
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = (SparkSession.builder.master("local[*]")
@@ -41,7 +37,3 @@ def scratch(spark) -> str:
     from stratum.session import new_run_folder
 
     return new_run_folder(spark, "test")
-
-
-def data_dir(name: str) -> str:
-    return str(DATA_ROOT / name)

@@ -6,7 +6,7 @@ import contextlib
 import io
 
 import pytest
-from conftest import data_dir
+from tablesets import data_dir
 
 from stratum.plans import audit, marts, replay
 from stratum.spec import Check

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from tablesets import data_dir
 
 from stratum.functions.parse import safe_timestamp
 from stratum.plans.replay import replay_history

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import data_dir
+from tablesets import data_dir
 from oracle import compare
 
 from stratum.plans import audit, dimensions, facts, gates, marts, replay
