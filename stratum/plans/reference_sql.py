@@ -408,6 +408,36 @@ REVIEW_TEXT_ROUND_TRIP_SQL = f"SELECT {', '.join(FACT_ORDER_REVIEWS.raw_columns)
 GEO_FLOATING = frozenset({"geolocation_lat", "geolocation_lng"})
 MART_FLOATING = frozenset({"avg_days_to_delivery", "p95_days_to_delivery"})
 
+
+def blocked_sql(gate: str) -> str:
+    """TRUE when the gate has a failed critical check."""
+    return f"EXISTS (SELECT 1 FROM ({gate}) WHERE severity = 'critical' AND NOT success)"
+
+
+GATES = {
+    "fact_orders": gate_sql(FACT_ORDERS.checks, TYPED_ORDERS_SQL),
+    "fact_order_items": gate_sql(FACT_ORDER_ITEMS.checks, TYPED_ORDER_ITEMS_SQL),
+    "fact_order_payments": gate_sql(FACT_ORDER_PAYMENTS.checks, TYPED_ORDER_PAYMENTS_SQL),
+    "fact_order_reviews": gate_sql(FACT_ORDER_REVIEWS.checks, TYPED_ORDER_REVIEWS_SQL),
+    "dim_customer": gate_sql(DIM_CUSTOMER.checks, CUSTOMER_DIMENSION_SQL),
+    "dim_product": gate_sql(DIM_PRODUCT.checks, PRODUCT_DIMENSION_SQL),
+    "dim_seller": gate_sql(DIM_SELLER.checks, SELLER_DIMENSION_SQL),
+    "dim_geolocation": gate_sql(DIM_GEOLOCATION.checks, GEOLOCATION_DIMENSION_SQL, GEO_FLOATING),
+    "dim_category": gate_sql(DIM_CATEGORY.checks, CATEGORY_DIMENSION_SQL),
+    "daily_orders": gate_sql(DAILY_ORDERS_CHECKS, DAILY_ORDERS_SQL),
+    "delivery_performance": gate_sql(DELIVERY_PERFORMANCE_CHECKS, DELIVERY_PERFORMANCE_SQL, MART_FLOATING),
+}
+MART_INPUTS = ("fact_orders", "dim_customer", "dim_product", "dim_seller", "dim_geolocation", "dim_category")
+INPUTS_PASS_SQL = " AND ".join(f"NOT {blocked_sql(GATES[a])}" for a in MART_INPUTS)
+
+GATED_MART_PUBLISH_SQL = f"""
+    SELECT mart, inputs_pass, candidate_pass, inputs_pass AND candidate_pass AS published FROM (
+      SELECT 'daily_orders' AS mart, {INPUTS_PASS_SQL} AS inputs_pass,
+             ({INPUTS_PASS_SQL}) AND NOT {blocked_sql(GATES['daily_orders'])} AS candidate_pass
+      UNION ALL
+      SELECT 'delivery_performance', {INPUTS_PASS_SQL},
+             ({INPUTS_PASS_SQL}) AND NOT {blocked_sql(GATES['delivery_performance'])})"""
+
 ORACLES = {
     "orders_silver_stream": TYPED_ORDERS_SQL,
     "order_items_silver_stream": TYPED_ORDER_ITEMS_SQL,
@@ -456,4 +486,5 @@ ORACLES = {
     "late_review_arrivals": LATE_REVIEW_ARRIVALS_SQL,
     "review_text_round_trip": REVIEW_TEXT_ROUND_TRIP_SQL,
     "windowed_stream_backfill": WINDOWED_STREAM_BACKFILL_SQL,
+    "gated_mart_publish": GATED_MART_PUBLISH_SQL,
 }
