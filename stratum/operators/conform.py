@@ -1,4 +1,4 @@
-"""Conformers: raw text rows to typed rows, one `select` per table.
+"""Conformers: raw text rows to typed rows, one `select` per table (orders add one for delivery days).
 
 Every conformer keeps the columns whose names start with `_` (lineage such as
 `_source_file` and `_ingestion_ts`) so later steps can order by arrival and
@@ -39,12 +39,15 @@ def _lineage(df: DataFrame) -> list[str]:
 
 def _orders(df: DataFrame) -> list[Column]:
     cols = [F.col("order_id"), F.col("customer_id"), lower_case("order_status").alias("order_status")]
-    cols += [safe_timestamp(c).alias(c) for c in ORDER_TIMESTAMPS]
-    cols.append(
-        days_between(safe_timestamp("order_delivered_customer_date"), safe_timestamp("order_purchase_timestamp"))
-        .alias("days_to_delivery")
-    )
-    return cols
+    return cols + [safe_timestamp(c).alias(c) for c in ORDER_TIMESTAMPS]
+
+
+def _order_delivery_days(typed: DataFrame) -> DataFrame:
+    """Days from purchase to customer delivery, from the already parsed timestamps."""
+    days = days_between("order_delivered_customer_date", "order_purchase_timestamp").alias("days_to_delivery")
+    lineage = _lineage(typed)
+    rest = [c for c in typed.columns if c not in lineage]
+    return typed.select(*rest, days, *lineage)
 
 
 def _order_items(df: DataFrame) -> list[Column]:
@@ -113,7 +116,9 @@ def conform_rows(df: DataFrame, conformer: str) -> DataFrame:
         build = ROW_CONFORMERS[conformer]
     except KeyError:
         raise KeyError(f"no row conformer named {conformer!r}") from None
-    return df.select(*build(df), *_lineage(df))
+    typed = df.select(*build(df), *_lineage(df))
+    # Derived from typed columns in a second projection, so each timestamp is parsed once.
+    return _order_delivery_days(typed) if conformer == "orders" else typed
 
 
 def conform_geolocation(df: DataFrame) -> DataFrame:
