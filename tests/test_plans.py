@@ -44,3 +44,16 @@ def test_checks_from_a_contract_dictionary():
     ranged = Check.from_dict({"id": "r", "type": "between", "severity": "warning", "rationale": "r",
                               "kwargs": {"column": "x", "min_value": 0, "mostly": 0.99}})
     assert ranged.columns == ("x",) and ranged.min_value == 0 and ranged.mostly == 0.99
+
+
+def test_current_state_reads_each_feed_once_and_combines_before_shuffles(spark):
+    from stratum.plans.marts import typed_fact
+    from stratum.retail import FACT_ORDERS
+
+    physical = plan_text(typed_fact(spark, data_dir("sf0.001"), FACT_ORDERS)).split("\n\n")[0]
+    lines = [line.strip(" +-:") for line in physical.splitlines()]
+    assert physical.count("Scan parquet") == 1
+    exchanges = [i for i, line in enumerate(lines) if line.startswith("Exchange")]
+    assert len(exchanges) == 2
+    # Directly below each exchange sits a partial aggregate, so a hot key is combined before the shuffle.
+    assert all("Aggregate" in lines[i + 1] for i in exchanges)
