@@ -430,6 +430,19 @@ GATES = {
 MART_INPUTS = ("fact_orders", "dim_customer", "dim_product", "dim_seller", "dim_geolocation", "dim_category")
 INPUTS_PASS_SQL = " AND ".join(f"NOT {blocked_sql(GATES[a])}" for a in MART_INPUTS)
 
+def _run_log_row(asset: str) -> str:
+    failed = "count(*) FILTER (WHERE NOT success AND severity = '{}')"
+    return (f"SELECT '{asset}' AS asset, bool_and(success) AS overall_success, "
+            f"CAST({failed.format('critical')} AS INTEGER) AS n_critical_failed, "
+            f"CAST({failed.format('warning')} AS INTEGER) AS n_warning_failed, "
+            f"{failed.format('critical')} > 0 AS blocked FROM ({GATES[asset]})")
+
+
+# Every column of the run log but its payload: the nine table gates, then both marts when the inputs pass.
+GATE_RUN_LOG_COUNTS_SQL = " UNION ALL ".join(
+    [_run_log_row(a) for a in GATES if a not in ("daily_orders", "delivery_performance")]
+    + [f"SELECT * FROM ({_run_log_row(m)}) WHERE {INPUTS_PASS_SQL}" for m in ("daily_orders", "delivery_performance")])
+
 GATED_MART_PUBLISH_SQL = f"""
     SELECT mart, inputs_pass, candidate_pass, inputs_pass AND candidate_pass AS published FROM (
       SELECT 'daily_orders' AS mart, {INPUTS_PASS_SQL} AS inputs_pass,

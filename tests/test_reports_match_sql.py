@@ -25,3 +25,11 @@ def test_report_matches_sql(spark, name, tables):
     folder = data_dir(tables)
     ok, message = compare(job(name)(spark, folder), folder, ORACLES[name])
     assert ok, message
+
+
+def test_run_log_counts_match_sql(spark):
+    from stratum.plans.reference_sql import GATE_RUN_LOG_COUNTS_SQL
+
+    folder = data_dir("sf0.001")
+    ok, message = compare(gates.gate_run_log(spark, folder).drop("payload"), folder, GATE_RUN_LOG_COUNTS_SQL)
+    assert ok, message
