@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Accepted timestamp text: a date, optionally followed by a space or `T` and
 # hh:mm:ss. Nothing else (no blanks, no other separators) is accepted.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2})?$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2})?\z"
 
 # Accepted money text: a plain decimal number, surrounding blanks allowed.
 DECIMAL_PATTERN = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)\s*$"

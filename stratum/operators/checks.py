@@ -26,7 +26,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -176,14 +176,18 @@ class GateOutcome:
 
     def raise_if_blocked(self) -> None:
         if self.blocked:
-            raise GateFailed(self.asset, self.n_critical_failed)
+            failed = self.results.where(~F.col("success") & (F.col("severity") == "critical"))
+            raise GateFailed(self.asset, failed.drop("rationale").collect())
 
 
 class GateFailed(RuntimeError):
-    def __init__(self, asset: str, n_critical: int) -> None:
-        super().__init__(f"gate for {asset} failed {n_critical} critical check(s)")
+    """A critical check failed; `failures` has the row of each such check, with its columns and counts."""
+
+    def __init__(self, asset: str, failures: list[Row]) -> None:
+        told = "; ".join(", ".join(f"{k} {v}" for k, v in row.asDict().items() if v is not None) for row in failures)
+        super().__init__(f"gate for {asset} failed {len(failures)} critical check(s): {told}")
         self.asset = asset
-        self.n_critical = n_critical
+        self.failures = failures
 
 
 def run_gate(table: DataFrame, checks: Sequence[Check], asset: str, results_path: str,

@@ -30,14 +30,6 @@ def tag_hard_rules(df: DataFrame, rules: Sequence[HardRule]) -> DataFrame:
     return df.withColumn(REASON, first_rule_label(rules))
 
 
-def split_quarantine(tagged: DataFrame, now: Column | None = None) -> tuple[DataFrame, DataFrame]:
-    """(valid rows without the label, rejected rows with label and rejection time)."""
-    now = F.current_timestamp() if now is None else now
-    valid = tagged.filter(F.col(REASON).isNull()).drop(REASON)
-    rejected = tagged.filter(F.col(REASON).isNotNull()).withColumn(REJECTED_AT, now)
-    return valid, rejected
-
-
 def count_by_reason(tagged: DataFrame) -> DataFrame:
     """Rows per label, the null label (no rule broken) included."""
     return tagged.groupBy(F.col(REASON).alias("reason")).agg(F.count(F.lit(1)).alias("rows"))

@@ -4,12 +4,14 @@ A load replaces the raw copy of the snapshot (stamped with load time and
 source file), labels rows with the hard rules, writes the rejects to
 quarantine under the snapshot's id (so a rerun of the same snapshot
 replaces rather than repeats them), upserts the rest by key and gates the
-result. Rows carry the snapshot's time: a later snapshot replaces every
-column of matched keys, while reloading the same snapshot changes no row.
+result. Snapshots apply in the order of their loads, or of the times that the
+caller states: a later one replaces every column of matched keys, while
+reloading the latest snapshot changes no row.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +31,8 @@ from stratum.retail import (
     RAW_TABLES,
 )
 from stratum.session import new_run_folder, use_utc
-from stratum.sources.tables import read_snapshot, read_table
+from stratum.sources.storage import remove
+from stratum.sources.tables import read_snapshot, read_table, table_path
 from stratum.spec import TableSpec
 
 SNAPSHOT_ID = "_snapshot_id"
@@ -64,26 +67,31 @@ class DimensionTables:
         return f"{self.root}/gate_results"
 
 
-def snapshot_identity(snapshot: DataFrame) -> tuple[str, object]:
-    """(id, time) of a snapshot: a hash of its files' paths and modification times, and the latest of those times.
+def snapshot_identity(spark: SparkSession, path: str) -> str:
+    """A hash of the paths, sizes and modification times of a snapshot's files, which are listed and not read.
 
-    The id names the snapshot's quarantine partition, so reloading it replaces
-    its rejects; the time orders snapshots, so reloading one changes no row.
+    It names the snapshot's quarantine partition, so reloading it replaces its
+    rejects, and tells a reload from a new snapshot.
     """
-    files = snapshot.select(F.concat_ws("@", F.col("_metadata.file_path"),
-                                        F.col("_metadata.file_modification_time").cast("string")).alias("f"),
-                            F.col("_metadata.file_modification_time").alias("t"))
-    row = files.agg(F.sha2(F.concat_ws(",", F.sort_array(F.collect_set("f"))), 256).alias("id"),
-                    F.max("t").alias("t")).first()
-    return row["id"][:16], row["t"]
+    files = spark.read.format("binaryFile").load(path).select(F.concat_ws("@", "path", "length", "modificationTime").alias("f"))
+    return files.agg(F.sha2(F.concat_ws(",", F.sort_array(F.collect_list("f"))), 256)).first()[0][:16]
 
 
-def load_dimension(spark: SparkSession, data_dir: str, spec: TableSpec, tables: DimensionTables,
-                   run_log: str) -> GateOutcome:
-    """Load the snapshot of `spec` into its typed table; return the gate's verdict."""
+def load_dimension(spark: SparkSession, data_dir: str, spec: TableSpec, tables: DimensionTables, run_log: str,
+                   raw_name: str | None = None, taken_at: dt.datetime | None = None) -> GateOutcome:
+    """Load the snapshot of `spec` into its typed table; return the gate's verdict.
+
+    `raw_name` is the stored snapshot, by default the dimension's first one. `taken_at` orders
+    snapshots that are loaded out of turn; by default each load is the latest.
+    """
     use_utc(spark)
-    raw_name = RAW_TABLES[spec.label]
-    sid, taken_at = snapshot_identity(read_table(spark, data_dir, raw_name))
+    raw_name = raw_name or RAW_TABLES[spec.label]
+    sid = snapshot_identity(spark, table_path(data_dir, raw_name))
+    loaded = read_if_exists(spark, tables.typed)
+    if loaded is not None and taken_at is None:
+        latest = loaded.agg(F.max(F.struct(SNAPSHOT_TS, SNAPSHOT_ID)).alias("s")).select("s.*").first()
+        taken_at = latest[SNAPSHOT_TS] if latest[SNAPSHOT_ID] == sid else None
+    taken = F.lit(taken_at) if taken_at else F.current_timestamp()
     read_snapshot(spark, data_dir, raw_name).write.mode("overwrite").parquet(tables.raw)
 
     stage = f"{tables.staging}/{SNAPSHOT_ID}={sid}"
@@ -96,15 +104,17 @@ def load_dimension(spark: SparkSession, data_dir: str, spec: TableSpec, tables:
     if not rejects.isEmpty():
         (rejects.withColumn(SNAPSHOT_ID, F.lit(sid)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(SNAPSHOT_ID).parquet(tables.quarantine))
-    upsert_by_key(spark, passing(staged).select(*spec.columns, PROCESSED_AT, F.lit(taken_at).alias(SNAPSHOT_TS)),
+    upsert_by_key(spark, passing(staged).select(*spec.columns, PROCESSED_AT, taken.alias(SNAPSHOT_TS), F.lit(sid).alias(SNAPSHOT_ID)),
                   tables.typed, spec.keys, spec.buckets, sequence=(SNAPSHOT_TS,))
+    remove(spark, stage)
     return run_gate(typed_dimension(spark, spec, tables), spec.checks, spec.name, tables.gate_results, run_log)
 
 
 def typed_dimension(spark: SparkSession, spec: TableSpec, tables: DimensionTables) -> DataFrame:
+    """The typed table in contract columns; empty if no valid row was ever loaded."""
     df = read_if_exists(spark, tables.typed)
     if df is None:
-        raise FileNotFoundError(f"{spec.name} has not been loaded under {tables.root}")
+        df = passing(dimension_candidates(spark.read.parquet(tables.raw).limit(0), spec))
     return df.select(*spec.columns)
 
 

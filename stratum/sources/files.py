@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from stratum.sources.storage import folders, move
+
 # CSV options shared by landing writes and reads.
 CSV_COMMON = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 # Writers trim edge blanks by default; landing text must stay exactly as given.
@@ -28,8 +30,8 @@ CSV_WRITE = {**CSV_COMMON, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWh
 CSV_READ = {**CSV_COMMON, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST",
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": "\u0000"}
 
-# A window folder of the landing layout is `batch_NNNN` or, as written by the history replay, `batch=NNNN`.
-WINDOW_IN_PATH = r"batch[_=](\d+)"
+# The folder that holds a landing file is its window: `batch_NNNN`.
+WINDOW_IN_PATH = r"/batch_(\d+)/[^/]*$"
 
 
 def feed_folder(landing_root: str, feed: str) -> str:
@@ -42,8 +44,8 @@ def feed_folder(landing_root: str, feed: str) -> str:
 
 
 def window_of_path(path) -> F.Column:
-    """The window number NNNN of the folder a landing file sits in."""
-    return F.regexp_extract(path, WINDOW_IN_PATH, 1).cast("int")
+    """The window number NNNN of the folder a landing file sits in; null for a file outside a window folder."""
+    return F.regexp_extract(path, WINDOW_IN_PATH, 1).try_cast("int")
 
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
@@ -53,6 +55,17 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode:
     writer.csv(path)
 
 
+def write_windows(df: DataFrame, path: str, window: str) -> None:
+    """Write one `batch_NNNN` folder of CSV files per value of the column `window`, replacing what is at `path`.
+
+    A partitioned write names its folders `column=value`; they are renamed once the write is complete.
+    """
+    write_csv(df, path, partition_by=[window])
+    for name in folders(df.sparkSession, path):
+        if name.startswith(f"{window}="):
+            move(df.sparkSession, f"{path}/{name}", f"{path}/batch_{name.partition('=')[2]}")
+
+
 def read_csv(spark: SparkSession, path: str, ddl: str, recursive: bool = True) -> DataFrame:
     """CSV files under `path` as text columns of the declared schema (no inference)."""
     reader = spark.read.options(**CSV_READ).schema(ddl)

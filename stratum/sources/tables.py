@@ -24,12 +24,12 @@ def read_snapshot(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def stream_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The rows of `{folder}/{table}.parquet` as a file stream, so a checkpoint remembers what was read.
 
-    A file stream watches a folder; the glob filter narrows it to the
-    table's own files, which also admits a folder holding many tables.
+    A file stream takes a folder or a pattern, not a single file. The last letter
+    stands as a pattern, which matches a table stored as one file as well as one
+    stored as a folder of part files.
     """
     schema = read_table(spark, folder, table).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
-            .parquet(folder.rstrip("/")))
+    return spark.readStream.schema(schema).parquet(f"{table_path(folder, table)[:-1]}[t]")
 
 
 def stream_parquet(spark: SparkSession, path: str, schema) -> DataFrame:

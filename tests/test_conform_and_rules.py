@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from stratum.functions.parse import days_between, safe_decimal, safe_int, safe_timestamp, week_start
 from stratum.operators.conform import conform_geolocation, conform_rows
 from stratum.operators.current_state import (
@@ -17,7 +16,7 @@ from stratum.operators.current_state import (
     rejected,
 )
 from stratum.operators.dedupe import greatest_per_key, latest_per_key
-from stratum.operators.quarantine import REASON, split_quarantine, tag_hard_rules
+from stratum.operators.quarantine import REASON, tag_hard_rules
 from stratum.retail import DIM_CUSTOMER, DIM_GEOLOCATION, FACT_ORDER_ITEMS, FACT_ORDERS
 from stratum.spec import HardRule
 
@@ -33,10 +32,10 @@ def order(oid, status, bought="2024-01-01 10:00:00", delivered=None, customer="c
 
 def test_timestamp_text_forms(spark):
     texts = ["2023-05-01 14:03:22", "2023-05-01T14:03:22", "2023-05-01", "2023-02-30 10:00:00", "junk", "",
-             " 2023-05-01", "31/12/2023 10:00", "2023-05-01 14:03:60", "2023-05-01 24:00:00", None]
+             " 2023-05-01", "31/12/2023 10:00", "2023-05-01 14:03:60", "2023-05-01 24:00:00", "2023-05-01 14:03:22\n", "2023-05-01\n", None]
     got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "s string").select(safe_timestamp("s")).collect()]
     assert got == [dt.datetime(2023, 5, 1, 14, 3, 22), dt.datetime(2023, 5, 1, 14, 3, 22), dt.datetime(2023, 5, 1),
-                   None, None, None, None, None, None, None, None]
+                   None, None, None, None, None, None, None, None, None, None]
 
 
 def test_money_and_integer_text(spark):
@@ -59,34 +58,32 @@ def test_days_are_calendar_days_and_weeks_start_on_monday(spark):
     assert row["monday_week"] == dt.datetime(2024, 1, 8)
 
 
-def test_orders_conform_status_and_delivery_days(spark):
-    raw = spark.createDataFrame([order("o1", "DELIVERED", delivered="2024-01-05 14:00:00"),
-                                 order("o2", "Shipped")], ORDERS_DDL)
-    rows = {r["order_id"]: r for r in conform_rows(raw, "orders").collect()}
-    assert rows["o1"]["order_status"] == "delivered" and rows["o1"]["days_to_delivery"] == 4
-    assert rows["o2"]["order_status"] == "shipped" and rows["o2"]["days_to_delivery"] is None
+def test_order_days_count_midnights_and_may_be_negative(spark):
+    raw = spark.createDataFrame([order("late", "DeLiVeReD", bought="2022-02-27 23:59:59", delivered="2022-03-01"),
+                                 order("early", "delivered", bought="2022-03-01T00:00:00", delivered="2022-02-28 23:00:00"),
+                                 order("none", None)], ORDERS_DDL)
+    rows = {r["order_id"]: (r["order_status"], r["days_to_delivery"]) for r in conform_rows(raw, "orders").collect()}
+    assert rows == {"late": ("delivered", 2), "early": ("delivered", -1), "none": (None, None)}
 
 
-def test_customer_city_and_state_cleaning(spark):
-    raw = spark.createDataFrame([("c1", "u1", "01037", "franca", "sp"), ("c2", "u2", "1037", "SAO PAULO", "SP "),
-                                 ("c3", "u3", "x", "mogi-guacu", None)], DIM_CUSTOMER.raw_ddl)
-    rows = {r["customer_id"]: r for r in conform_rows(raw, "customer").collect()}
-    assert (rows["c1"]["customer_city"], rows["c1"]["customer_state"]) == ("Franca", "SP")
-    assert (rows["c2"]["customer_city"], rows["c2"]["customer_state"]) == ("Sao Paulo", "SP ")
-    assert rows["c3"]["customer_city"] == "Mogi-guacu" and rows["c2"]["customer_zip_code_prefix"] == "1037"
+def test_customer_text_changes_case_only(spark):
+    raw = spark.createDataFrame([("k1", "p1", "00007", "  porto VELHO", "ro"), ("k2", "p1", None, "óbidos", "pA"),
+                                 ("k3", None, "7", None, "")], DIM_CUSTOMER.raw_ddl)
+    rows = {r["customer_id"]: (r["customer_zip_code_prefix"], r["customer_city"], r["customer_state"])
+            for r in conform_rows(raw, "customer").collect()}
+    assert rows == {"k1": ("00007", "  Porto Velho", "RO"), "k2": (None, "Óbidos", "PA"), "k3": ("7", None, "")}
 
 
-def test_geolocation_collapses_to_zip_centroids(spark):
-    raw = spark.createDataFrame([("01037", -23.55, -46.6, "sao paulo", "sp"), ("01037", -23.54, None, "SAO PAULO", None),
-                                 ("99999", 1.0, float("nan"), None, "rj"), (None, 0.0, 0.0, "x", "y")],
+def test_zip_prefixes_become_one_mean_point(spark):
+    raw = spark.createDataFrame([("20", 2.0, 10.0, None, None), ("20", 4.0, 40.0, "niterói", "rj"), ("20", None, 10.0, None, None),
+                                 ("31", float("nan"), 0.5, "ouro preto", None), (None, 9.0, 9.0, "nowhere", "zz")],
                                 DIM_GEOLOCATION.raw_ddl)
-    rows = {r[0]: r for r in conform_geolocation(raw).collect()}
-    assert abs(rows["01037"]["geolocation_lat"] - (-23.545)) < 1e-9
-    assert rows["01037"]["geolocation_lng"] == -46.6
-    assert rows["01037"]["geolocation_city"] == "Sao Paulo" and rows["01037"]["geolocation_state"] == "SP"
-    assert rows["99999"]["geolocation_lng"] != rows["99999"]["geolocation_lng"]  # NaN makes the mean NaN
-    labelled = dimension_candidates(raw, DIM_GEOLOCATION)
-    assert [r[REASON] for r in rejected(labelled).collect()] == ["zip_prefix_null"]
+    rows = {r["geolocation_zip_code_prefix"]: r for r in conform_geolocation(raw).collect()}
+    point = rows["20"]
+    assert (point["geolocation_lat"], point["geolocation_lng"]) == (3.0, 20.0)
+    assert (point["geolocation_city"], point["geolocation_state"]) == ("Niterói", "RJ")
+    assert math.isnan(rows["31"]["geolocation_lat"]) and rows["31"]["geolocation_lng"] == 0.5
+    assert [r[REASON] for r in rejected(dimension_candidates(raw, DIM_GEOLOCATION)).collect()] == ["zip_prefix_null"]
 
 
 def test_latest_file_wins_and_ties_break_on_columns(spark):
@@ -99,12 +96,13 @@ def test_latest_file_wins_and_ties_break_on_columns(spark):
     assert rows == {"o1": "delivered", "o2": "canceled"}
 
 
-def test_composite_key_dedupe(spark):
-    rows = [("o1", 1, "p1", "s1", None, "10.00", "1.00", "f1", T0), ("o1", 1, "p1", "s1", None, "12.00", "1.00", "f2", T1),
-            ("o1", 2, "p2", "s1", None, "5.00", "0.50", "f1", T0)]
-    got = {(r["order_id"], r["order_item_id"]): r["price"]
-           for r in fact_current_state(spark.createDataFrame(rows, ITEMS_DDL), FACT_ORDER_ITEMS).collect()}
-    assert got == {("o1", 1): Decimal("12.00"), ("o1", 2): Decimal("5.00")}
+def test_line_number_is_part_of_the_line_key(spark):
+    def line(number, price, file, at):
+        return ("basket", number, "tea", "shop", None, price, "0", file, at)
+
+    rows = [line(7, "3.30", "b", T1), line(7, "9.90", "a", T0), line(8, "3.30", "a", T0), line(8, "3.10", "a", T0)]
+    got = fact_current_state(spark.createDataFrame(rows, ITEMS_DDL), FACT_ORDER_ITEMS)
+    assert sorted((r["order_item_id"], r["price"]) for r in got.collect()) == [(7, Decimal("3.30")), (8, Decimal("3.30"))]
 
 
 def test_bad_newest_version_keeps_the_good_older_row(spark):
@@ -128,9 +126,8 @@ def test_first_true_rule_wins_and_null_conditions_do_not_fire(spark):
     labels = [r[REASON] for r in tag_hard_rules(df, rules).collect()]
     assert labels == ["it's first", "second", "it's first", None]
     assert [r[REASON] for r in tag_hard_rules(df, ()).collect()] == [None] * 4
-    valid, bad = split_quarantine(tag_hard_rules(df, rules))
-    assert valid.count() + bad.count() == df.count() and REASON not in valid.columns
-    assert "_quarantine_ts" in bad.columns and bad.filter(F.col("_quarantine_ts").isNull()).count() == 0
+    labelled = tag_hard_rules(df, rules)
+    assert passing(labelled).count() == 1 and rejected(labelled).count() == 3
 
 
 def test_dedupe_does_not_depend_on_partitioning(spark):
