@@ -29,11 +29,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each SimHash group: the one with the smallest id, or any one row if that id repeats."""
+    """One document of each SimHash group: the one with the smallest id, or any one row if that id repeats.
+
+    Documents without an id can't be told apart and all stay.
+    """
     groups = simhash_groups(spark, docs, shingle_words=3, max_distance=3)
-    first = groups.select(F.coalesce("component_id", F.lit(-1)).alias("component_id")).distinct()
-    kept = docs.join(first.withColumnRenamed("component_id", "_kept"), F.coalesce(docs["doc_id"], F.lit(-1)) == F.col("_kept"), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    first = groups.where("component_id is not null").select(F.col("component_id").alias("doc_id")).distinct()
+    # One shuffle of the texts by id serves the join and the choice among repeated ids.
+    return docs.join(first, "doc_id").dropDuplicates(["doc_id"]).select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
