@@ -24,7 +24,7 @@ from stratum.sources.tables import read_table
 TRAINING_ROWS = 8000
 #: Predicted in this order; the last one is the decision.
 CATEGORIES = ("quality", "toxic")
-FEATURE_SLOTS = 1 << 22
+FEATURE_SLOTS = 1 << 21
 FEATURES_KEPT = 1024
 MIN_TEXTS = 5
 BEGINNINGS = (3, 4, 5, 6)
@@ -101,12 +101,13 @@ def train_chain(texts: list[np.ndarray], labels: np.ndarray) -> Chain:
     """A chain for the columns of `labels` (0 or 1 per text), given each text's features. Without texts it scores even odds."""
     rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     slots = np.concatenate([np.zeros(0, np.int32), *texts])
-    seen = np.bincount(slots, minlength=FEATURE_SLOTS)
-    worth = np.zeros(FEATURE_SLOTS)
+    seen = np.bincount(slots, minlength=FEATURE_SLOTS).astype(np.float32)
+    worth = np.zeros(FEATURE_SLOTS, np.float32)
     for y in labels.T:
         share = y.mean() if len(y) else 0.0
         spread = np.sqrt(seen * share * (1 - share)) + 1e-9
-        worth = np.maximum(worth, np.abs(np.bincount(slots, y[rows], FEATURE_SLOTS) - seen * share) / spread)
+        more = np.bincount(slots, y[rows], FEATURE_SLOTS).astype(np.float32) - seen * np.float32(share)
+        np.maximum(worth, np.abs(more) / spread, out=worth)
     worth[seen < MIN_TEXTS] = 0
     kept = np.argsort(-worth, kind="stable")[:FEATURES_KEPT]
     kept = np.sort(kept[worth[kept] > 0])
