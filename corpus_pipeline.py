@@ -25,7 +25,7 @@ from stratum.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier doesn't find toxic."""
     scored = score_toxicity(spark, docs, read_table(spark, folder, "labels"))
-    return scored.where("scores.toxic < 0.5").select("doc.*")
+    return scored.where("scores.toxic <= 0.5").select("doc.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -92,7 +92,7 @@ def find_benchmark_text(spark: SparkSession, docs: DataFrame, items: DataFrame,
     rows = docs.select(F.struct("*").alias("doc"), F.lit(None).cast(FOUND).alias("found"))
     for n in range(passes):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == n).select("item_id", "text").distinct().collect()
-        texts = [words(r.text.encode()) for r in part]
+        texts = [words((r.text or "").encode()) for r in part]
         frequency = _documents_with(docs, {w for own in texts for w in own})
         index = spark.sparkContext.broadcast(([r.item_id for r in part], texts, rarest_words(texts, frequency, window)))
         rows = rows.select("doc", _search(index, window)("doc.text", "found").alias("found"))

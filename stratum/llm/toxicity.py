@@ -174,7 +174,7 @@ def score_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, cate
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its predicted probabilities of good quality and toxicity, and the decision at even odds."""
+    """Every document with its predicted probabilities of good quality and toxicity, and whether toxicity is more likely than not."""
     scored = score_toxicity(spark, read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
     return scored.select("doc.doc_id", F.col("scores.quality").alias("quality_score"), F.col("scores.toxic").alias("toxic_score"),
-                         (F.col("scores.toxic") >= 0.5).alias("toxic"))
+                         (F.col("scores.toxic") > 0.5).alias("toxic"))
