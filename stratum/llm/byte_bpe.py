@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -45,15 +45,16 @@ def _transitions() -> tuple[np.ndarray, np.ndarray]:
     return after, begins
 
 
-def character_classes() -> np.ndarray:
-    """LETTER, NUMBER, BLANK or OTHER per code point, as the tokenizer library itself classes it."""
-    points = np.array([i for i in range(0x110000) if not 0xD800 <= i < 0xE000], np.uint32)
-    text = points.astype("<u4").tobytes().decode("utf-32-le")
+def character_classes(step: int = 1 << 16) -> np.ndarray:
+    """LETTER, NUMBER, BLANK or OTHER per code point, as the tokenizer library itself classes it; `step` of them at a time."""
     classes = np.full(0x110000, OTHER, np.uint8)
     single = {bytes([i]): i for i in range(256)}
     for symbol, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (BLANK, r"\s+")):
         reader = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=single, special_tokens={})
-        classes[np.frombuffer(bytes(reader.encode_ordinary(text)).decode().encode("utf-32-le"), np.uint32)] = symbol
+        for first in range(0, len(classes), step):
+            points = np.arange(first, first + step, dtype="<u4")
+            text = points[(points < 0xD800) | (points >= 0xE000)].tobytes().decode("utf-32-le")
+            classes[np.frombuffer(bytes(reader.encode_ordinary(text)).decode().encode("utf-32-le"), np.uint32)] = symbol
     return classes
 
 
@@ -105,7 +106,7 @@ def piece_starts(text: str, between: np.ndarray, classes: np.ndarray, block: int
 class Pieces(dict):
     """Token ids of each piece, merged when first asked for. Cleared when full; long pieces are not kept."""
 
-    def __init__(self, merge, limit: int = 300_000, longest: int = 64):
+    def __init__(self, merge, limit: int = 100_000, longest: int = 64):
         super().__init__()
         self.merge, self.limit, self.longest = merge, limit, longest
 
@@ -152,9 +153,10 @@ class Codec:
 
 
 ENCODED = "struct<ids:array<int>,ends:array<int>>"
+ROUND_TRIP = "struct<ids:array<int>,ends:array<int>,decoded:binary>"
 
 
-def _groups(texts: list[str], most: int = 1 << 20) -> Iterator[list[str]]:
+def _groups(texts: Iterable[str], most: int = 1 << 20) -> Iterator[list[str]]:
     """Runs of texts of about `most` characters, so that scanning needs little memory; a longer text stands alone."""
     group, size = [], 0
     for text in texts:
@@ -167,19 +169,26 @@ def _groups(texts: list[str], most: int = 1 << 20) -> Iterator[list[str]]:
         yield group
 
 
-def encode_column(spark: SparkSession, text, ranks_path: str):
-    """Column of ids and `ends`, the byte offset at which each token ends. Null texts count as empty."""
+def encode_column(spark: SparkSession, text, ranks_path: str, decode: bool = False):
+    """Column of ids and `ends`, the byte offset at which each token ends. Null texts count as empty.
+
+    With `decode`, the same Python process turns the ids back into bytes, as the field `decoded`.
+    """
     ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
 
-    @F.arrow_udf(ENCODED)
+    @F.arrow_udf(ROUND_TRIP if decode else ENCODED)
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = Codec(ranks.value)
         for batch in batches:
-            ids = [i for group in _groups([t or "" for t in batch.to_pylist()]) for i in codec.encode(group)]
-            ends = [np.cumsum(codec.lengths[i], dtype=np.int32) for i in ids]
-            places = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
-            lists = [pa.ListArray.from_arrays(places, pa.array(np.concatenate([np.zeros(0, np.int32), *x]))) for x in (ids, ends)]
-            yield pa.StructArray.from_arrays(lists, ["ids", "ends"])
+            # Results leave group by group, so memory does not grow with the batch.
+            for group in _groups(t.as_py() or "" for t in batch):
+                ids = list(codec.encode(group))
+                ends = [np.cumsum(codec.lengths[i], dtype=np.int32) for i in ids]
+                places = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
+                fields = {name: pa.ListArray.from_arrays(places, pa.array(np.concatenate(x))) for name, x in (("ids", ids), ("ends", ends))}
+                if decode:
+                    fields["decoded"] = pa.array(map(codec.decode, ids), pa.binary())
+                yield pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
     return encode.asNondeterministic()(text)
 
@@ -197,10 +206,10 @@ def decode_column(spark: SparkSession, ids, ranks_path: str):
     return decode(ids)
 
 
-def encode_documents(spark: SparkSession, docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Per row of `docs`: `doc` (all its columns), ids, ends, and `decoded`, the bytes read back from the ids."""
-    coded = docs.select(F.struct("*").alias("doc"), encode_column(spark, docs["text"], ranks_path).alias("coded"))
-    return coded.select("doc", "coded.ids", "coded.ends", decode_column(spark, F.col("coded.ids"), ranks_path).alias("decoded"))
+def encode_documents(spark: SparkSession, docs: DataFrame, ranks_path: str, decode: bool = False) -> DataFrame:
+    """Per row of `docs`: `doc` (all its columns), ids, ends and, with `decode`, `decoded`: the bytes read back from the ids."""
+    coded = docs.select(F.struct("*").alias("doc"), encode_column(spark, docs["text"], ranks_path, decode).alias("coded"))
+    return coded.select("doc", "coded.*")
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -209,7 +218,7 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None
     The vocabulary is read from `tokenizer_dir`, by default the folder named by TOKENIZER_DIR.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    coded = encode_documents(spark, read_table(spark, folder, "documents"), path)
+    coded = encode_documents(spark, read_table(spark, folder, "documents"), path, decode=True)
     return coded.select("doc.doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -94,9 +94,10 @@ def test_token_ids_equal_the_tokenizer_librarys_and_decode_exactly(spark):
     signs = list("ab1'' '  \n\t.streVvelmd'é  ²😀-")
     texts = ["".join(rng.choice(signs, n)) for n in rng.integers(0, 80, 300)] + ["x" * 20_000, "", None]
     whole = tiktoken.Encoding("whole", pat_str=SPLIT, mergeable_ranks=byte_bpe.read_ranks(RANKS), special_tokens={})
-    for r in byte_bpe.encode_documents(spark, documents(spark, enumerate(texts)), RANKS).collect():
+    coded = byte_bpe.encode_documents(spark, documents(spark, enumerate(texts)), RANKS, decode=True)
+    for r in coded.withColumn("again", byte_bpe.decode_column(spark, coded.ids, RANKS)).collect():
         text = texts[r.doc.doc_id] or ""
-        assert r.ids == whole.encode_ordinary(text) and bytes(r.decoded) == text.encode()
+        assert r.ids == whole.encode_ordinary(text) and bytes(r.decoded) == bytes(r.again) == text.encode()
         assert (r.ends or [0])[-1] == len(text.encode())
 
 
