@@ -47,35 +47,52 @@ def _is_floating(df: DataFrame, column: str) -> bool:
 
 
 def _row_level(df: DataFrame, check: Check) -> tuple[Column, Column]:
-    """(evaluated, unexpected) aggregate expressions of a row-level check."""
+    """Whether a row is evaluated by a row-level check, and whether an evaluated row is unexpected."""
     t = check.check_type
+    if t == "row_count":
+        return F.lit(True), F.lit(False)
+    c = F.col(check.columns[0])
     if t == "not_null":
-        c = F.col(check.columns[0])
-        return F.count(F.lit(1)), F.count_if(c.isNull())
+        return F.lit(True), c.isNull()
     if t == "between":
-        name = check.columns[0]
-        c = F.col(name)
-        bad = F.lit(False)
-        if _is_floating(df, name):
-            bad = bad | F.isnan(c)
+        bad = F.isnan(c) if _is_floating(df, check.columns[0]) else F.lit(False)
         if check.min_value is not None:
             bad = bad | (c < F.lit(check.min_value))
         if check.max_value is not None:
             bad = bad | (c > F.lit(check.max_value))
-        return F.count(c), F.count_if(c.isNotNull() & bad)
+        return c.isNotNull(), bad
     if t == "in_set":
-        c = F.col(check.columns[0])
-        return F.count(c), F.count_if(c.isNotNull() & ~c.isin(list(check.value_set)))
+        return c.isNotNull(), ~c.isin(list(check.value_set))
     if t == "pair_order":
-        a, b = F.col(check.columns[0]), F.col(check.columns[1])
-        both = a.isNotNull() & b.isNotNull()
-        ok = (a >= b) if check.or_equal else (a > b)
-        return F.count_if(both), F.count_if(both & ~ok)
-    if t == "row_count":
-        return F.count(F.lit(1)), F.lit(0).cast("bigint")
+        other = F.col(check.columns[1])
+        return c.isNotNull() & other.isNotNull(), (c < other) if check.or_equal else (c <= other)
     raise ValueError(f"{check.check_type} is not a row-level check")
 
 
+def offending_rows(df: DataFrame, checks: Sequence[Check], keys: Sequence[str]) -> DataFrame:
+    """The rows behind each check's unexpected count, by the natural key `keys`; one row per check that a row fails.
+
+    Row-level checks share one scan. Row-count checks have no such rows.
+    """
+    def entry(check: Check) -> Column:
+        observed = [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in check.columns]
+        return F.struct(F.lit(check.check_id).alias("check_id"), F.lit(check.severity).alias("severity"),
+                        F.array(*[F.col(k).cast("string") for k in keys]).alias("row_key"),
+                        F.concat_ws(", ", *observed).alias("observed"))
+
+    repeats = [c for c in checks if c.check_type in ("unique", "compound_unique")]
+    hits = [F.when(evaluated & unexpected, entry(check)) for check in checks
+            if check not in repeats and check.check_type != "row_count"
+            for evaluated, unexpected in [_row_level(df, check)]]
+    found = df.select(F.inline(F.array_compact(F.array(*hits or [F.when(F.lit(False), entry(checks[0]))]))))
+    for check in repeats:
+        repeated = (df.dropna("all", subset=list(check.columns)).groupBy(*[F.col(c).alias(f"__{c}") for c in check.columns])
+                    .agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1"))
+        same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in check.columns]
+        found = found.unionByName(df.join(repeated, same, "left_semi").select(entry(check).alias("e")).select("e.*"))
+    return found
+
+
 def _result_struct(check: Check, element: Column, evaluated: Column, unexpected: Column) -> Column:
     return F.struct(
         F.lit(check.check_id).alias("check_id"),
@@ -115,7 +132,7 @@ def validate(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
         aggs = [F.count(F.lit(1)).alias("__total")]
         for i, check in enumerate(row_checks):
             evaluated, unexpected = _row_level(df, check)
-            aggs += [evaluated.alias(f"__e{i}"), unexpected.alias(f"__u{i}")]
+            aggs += [F.count_if(evaluated).alias(f"__e{i}"), F.count_if(evaluated & unexpected).alias(f"__u{i}")]
         fused = df.agg(*aggs)
         structs = [
             _result_struct(check, F.col("__total"), F.col(f"__e{i}"), F.col(f"__u{i}"))

@@ -74,6 +74,20 @@ def dimension_current_state(snapshot: DataFrame, spec: TableSpec) -> DataFrame:
     return passing(dimension_candidates(snapshot, spec)).select(*spec.columns)
 
 
+def unrecovered(tagged: DataFrame, spec: TableSpec) -> DataFrame:
+    """Keys of which every candidate was rejected: how often, and the reason and file of the latest one.
+
+    Rows with a null key column can't be followed to a later file and are left out.
+    """
+    known = tagged.dropna(subset=list(spec.keys))
+    per_key = known.groupBy(*spec.keys).agg(
+        F.count(F.lit(1)).alias("rejections"), F.count_if(F.col(REASON).isNull()).alias("passed"),
+        F.max(F.struct(*ARRIVAL, REASON)).alias("last"))
+    return per_key.filter("passed = 0").select(
+        F.lit(spec.label).alias("feed"), F.array(*[F.col(k).cast("string") for k in spec.keys]).alias("key_values"),
+        "rejections", F.col("last")[REASON].alias("last_reason"), F.col("last")[SOURCE_FILE].alias("last_file"))
+
+
 def typed_rows_by_window(raw: DataFrame, spec: TableSpec, window_of_file) -> DataFrame:
     """Rows of the typed table after each landing window is applied, for every window holding a file.
 

@@ -159,3 +159,46 @@ def approx_daily_unique_customers(orders: DataFrame, customers: DataFrame, rsd:
         F.count(F.lit(1)).alias("orders"),
         F.approx_count_distinct("customer_unique_id", rsd).alias("unique_people"),
     )
+
+
+def order_payment_reconciliation(lines: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per order found in either table: what its lines cost, what was paid, and the difference.
+
+    A side without rows is null, and so is the difference then. Null freight counts as 0.
+    """
+    cost = lines.groupBy("order_id").agg(
+        F.sum(F.col("price") + F.coalesce(F.col("freight_value"), F.lit(0))).cast(REVENUE_TYPE).alias("line_total"))
+    paid = payments.groupBy("order_id").agg(F.sum("payment_value").cast(REVENUE_TYPE).alias("paid_total"))
+    return cost.join(paid, "order_id", "full").select(
+        "order_id", "line_total", "paid_total",
+        (F.col("paid_total") - F.col("line_total")).cast(REVENUE_TYPE).alias("difference"))
+
+
+def customer_cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per month of first purchase and months since: people who ordered, and their share of the cohort."""
+    months = orders.select("customer_id", month_start("order_purchase_timestamp").alias("month")).distinct()
+    people = customers.filter(F.col("customer_unique_id").isNotNull()).select("customer_id", "customer_unique_id")
+    # A person has at most one entry per calendar month, however many orders.
+    active = months.join(people, "customer_id").groupBy("customer_unique_id").agg(F.collect_set("month").alias("months"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    counts = active.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month")) \
+        .groupBy("cohort_month", since.alias("months_since")).agg(F.count(F.lit(1)).alias("people"))
+    # The window runs over the aggregate: one row per month since the cohort's first.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("people"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_size", size).withColumn("retention", F.col("people") / F.col("cohort_size"))
+
+
+def sales_wide_table(lines: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame, products: DataFrame,
+                     categories: DataFrame) -> DataFrame:
+    """Every order line once, with its order, customer, seller and product category; null where nothing matches."""
+    bought = orders.select("order_id", "customer_id", utc_day("order_purchase_timestamp").alias("order_date"), "order_status",
+                           "days_to_delivery") \
+        .join(customers.select("customer_id", "customer_unique_id", "customer_state"), "customer_id", "left")
+    goods = products.select("product_id", "product_category_name").join(
+        categories.select("product_category_name", F.col("product_category_name_english").alias("category_english")),
+        "product_category_name", "left")
+    return lines.join(bought, "order_id", "left") \
+        .join(sellers.select("seller_id", "seller_state"), "seller_id", "left").join(goods, "product_id", "left") \
+        .select("order_id", "order_item_id", "order_date", "order_status", "days_to_delivery", "customer_unique_id",
+                "customer_state", "seller_id", "seller_state", "product_id", "product_category_name", "category_english",
+                "price", "freight_value")

@@ -13,12 +13,13 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.operators.checks import GateOutcome, run_gate
-from stratum.operators.current_state import dimension_candidates, passing, rejected
+from stratum.operators.current_state import dimension_candidates, dimension_current_state, passing, rejected
 from stratum.operators.quarantine import REASON, REJECTED_AT
 from stratum.operators.upsert import read_if_exists, upsert_by_key
 from stratum.retail import (
@@ -210,3 +211,58 @@ def duplicate_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def later_snapshot(spec: TableSpec) -> str:
+    """Name of the stored table that holds a dimension's second snapshot."""
+    return f"{RAW_TABLES[spec.label]}_later"
+
+
+def key_changes(before: DataFrame, after: DataFrame, spec: TableSpec, tolerance: float = 1e-9) -> DataFrame:
+    """One row: keys added, changed, unchanged and gone between two typed dimensions.
+
+    Null equals null, NaN equals NaN, and floating-point values closer than `tolerance` are equal.
+    """
+    rest = [c for c in spec.columns if c not in spec.keys]
+    joined = before.select(*spec.keys, F.struct(*rest).alias("old")).join(
+        after.select(*spec.keys, F.struct(*rest).alias("new")), list(spec.keys), "full")
+    same = F.lit(True)
+    for c in rest:
+        old, new = F.col("old")[c], F.col("new")[c]
+        equal = old.eqNullSafe(new)
+        if before.schema[c].dataType.typeName() == "double":
+            equal = equal | F.coalesce(F.abs(old - new) < tolerance, F.lit(False))
+        same = same & equal
+    both = F.col("old").isNotNull() & F.col("new").isNotNull()
+    return joined.agg(F.count_if(F.col("old").isNull()).alias("added"), F.count_if(both & ~same).alias("changed"),
+                      F.count_if(both & same).alias("unchanged"), F.count_if(F.col("new").isNull()).alias("gone"))
+
+
+def snapshot_key_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dimension, how many keys its later snapshot adds, changes, leaves alone and no longer has."""
+    use_utc(spark)
+    parts = []
+    for spec in DIMENSIONS:
+        first, later = (dimension_current_state(read_table(spark, data_dir, name), spec)
+                        for name in (RAW_TABLES[spec.label], later_snapshot(spec)))
+        parts.append(key_changes(first, later, spec).select(F.lit(spec.label).alias("dimension"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+COORDINATES = ("geolocation_lat", "geolocation_lng")
+
+
+def load_later_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each dimension's first snapshot, then its later one; every typed row with its attributes as text."""
+    root = new_run_folder(spark, "later_snapshots")
+    parts = []
+    for spec in DIMENSIONS:
+        tables = DimensionTables(f"{root}/{spec.name}")
+        for name in (RAW_TABLES[spec.label], later_snapshot(spec)):
+            load_dimension(spark, data_dir, spec, tables, f"{root}/run_log", raw_name=name)
+        attributes = [F.col(c).cast("string") for c in spec.columns if c not in spec.keys + COORDINATES]
+        lat, lng = (F.col(c) if c in spec.columns else F.lit(None).cast("double") for c in COORDINATES)
+        parts.append(typed_dimension(spark, spec, tables).select(
+            F.lit(spec.label).alias("dimension"), F.col(spec.keys[0]).alias("key_value"),
+            F.array(*attributes).alias("attributes"), lat.alias("lat"), lng.alias("lng")))
+    return reduce(DataFrame.unionByName, parts)

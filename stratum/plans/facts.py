@@ -9,11 +9,15 @@ is the typed current-state table.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.operators.current_state import fact_candidates, rejected, typed_rows_by_window
-from stratum.operators.quarantine import REASON
+from stratum.operators.current_state import SOURCE_FILE, fact_candidates, rejected, typed_rows_by_window, unrecovered
+from stratum.operators.publish import put_in_place
+from stratum.operators.quarantine import REASON, tag_hard_rules
+from stratum.operators.upsert import read_if_exists
 from stratum.retail import (
     FACT_ORDER_ITEMS,
     FACT_ORDER_PAYMENTS,
@@ -21,6 +25,7 @@ from stratum.retail import (
     FACT_ORDERS,
     FACTS,
     RAW_TABLES,
+    STRICTER_ORDER_RULES,
 )
 from stratum.session import new_run_folder, use_utc
 from stratum.sources.files import window_of_path
@@ -95,3 +100,48 @@ def windowed_stream_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("feed", "window", F.col("typed_rows").cast("bigint").alias("typed_rows"))
+
+
+def _per_feed(spark: SparkSession, data_dir: str, report) -> DataFrame:
+    """`report(labelled candidates, spec)` of every event feed, in one table."""
+    use_utc(spark)
+    parts = [report(fact_candidates(read_table(spark, data_dir, RAW_TABLES[s.label]), s), s) for s in FACTS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def quarantine_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined rows per event feed, landing file and reason, to trace a bad delivery to its file."""
+    return _per_feed(spark, data_dir, lambda tagged, spec: rejected(tagged)
+                     .groupBy(F.lit(spec.label).alias("feed"), F.col(SOURCE_FILE).alias("source_file"), F.col(REASON).alias("reason"))
+                     .agg(F.count(F.lit(1)).alias("rejected_rows")))
+
+
+def unrecovered_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected keys that no file delivered in valid form, so the typed tables lack them."""
+    return _per_feed(spark, data_dir, unrecovered)
+
+
+def rebuild_orders_with_new_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild typed orders from the stored raw rows under stricter hard rules; the orders that change.
+
+    The stricter table is built, quarantined and gated in a folder of its own. Only when it
+    is complete does it replace the typed table, after the changes have been stored.
+    """
+    current = run_typed_fact_job(spark, data_dir, FACT_ORDERS)
+    stricter = replace(FACT_ORDERS, hard_rules=FACT_ORDERS.hard_rules + STRICTER_ORDER_RULES)
+    rebuilt = run_typed_fact_job(spark, data_dir, stricter, f"{current.root}/rebuilt")
+
+    # A typed row changes exactly if it breaks one of the added rules.
+    broken = rejected(tag_hard_rules(typed_rows(spark, FACT_ORDERS, current), STRICTER_ORDER_RULES))
+    after = typed_rows(spark, stricter, rebuilt).select("order_id", F.col("order_status").alias("status_after"))
+    changes = broken.join(after, "order_id", "left").select(
+        "order_id", F.col(REASON).alias("reason"), F.col("order_status").alias("status_before"), "status_after",
+        F.col("status_after").isNull().alias("removed"))
+    changes.write.parquet(f"{current.root}/changes")
+    # If the new rules reject every row there is no new table, and the old one stays.
+    if read_if_exists(spark, rebuilt.typed) is not None:
+        put_in_place(spark, rebuilt.typed, current.typed)
+    return spark.read.parquet(f"{current.root}/changes")

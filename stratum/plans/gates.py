@@ -9,10 +9,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratum.operators import marts
-from stratum.operators.checks import RESULT_COLUMNS, GateOutcome, run_gate
+from stratum.operators.checks import RESULT_COLUMNS, GateOutcome, offending_rows, run_gate
 from stratum.operators.publish import PublishOutcome, publish_gated
 from stratum.plans.marts import typed_dimension, typed_fact
 from stratum.retail import (
@@ -30,7 +33,7 @@ from stratum.retail import (
     MART_CHECKS,
 )
 from stratum.session import new_run_folder, use_utc
-from stratum.spec import TableSpec
+from stratum.spec import Check, TableSpec
 
 RUN_LOG_OUTPUT = ("asset", "overall_success", "n_critical_failed", "n_warning_failed", "blocked", "payload")
 
@@ -156,3 +159,37 @@ def gated_mart_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     run = gate_everything(spark, data_dir)
     rows = [(name, o.inputs_pass, o.candidate_pass, o.published) for name, o in run.marts.items()]
     return spark.createDataFrame(rows, "mart string, inputs_pass boolean, candidate_pass boolean, published boolean")
+
+
+def _gated_tables(spark: SparkSession, data_dir: str) -> list[tuple[str, DataFrame, tuple[Check, ...], tuple[str, ...]]]:
+    """Name, rows, checks and natural key of the nine typed tables and both mart candidates."""
+    use_utc(spark)
+    typed = [(s.name, typed_fact(spark, data_dir, s), s.checks, s.keys) for s in FACTS]
+    typed += [(s.name, typed_dimension(spark, data_dir, s), s.checks, s.keys) for s in DIMENSIONS]
+    orders = typed_fact(spark, data_dir, FACT_ORDERS)
+    return typed + [
+        ("daily_orders", marts.daily_orders(orders), MART_CHECKS["daily_orders"], ("order_date", "order_status")),
+        ("delivery_performance", marts.delivery_performance(orders), MART_CHECKS["delivery_performance"], ("week_start",)),
+    ]
+
+
+def gate_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every failed check of all gates, with its column, severity and extent.
+
+    All gates run and are logged, even after one has failed. The report itself never
+    stops; `run_nightly` does, with the same facts in its error.
+    """
+    work = new_run_folder(spark, "gate_failures")
+    results = [run_gate(table, checks, asset, f"{work}/{asset}", f"{work}/run_log").results.withColumn("asset", F.lit(asset))
+               for asset, table, checks, _ in _gated_tables(spark, data_dir)]
+    share = F.when(F.col("check_type") != "row_count", F.try_divide("unexpected_count", "evaluated_count"))
+    return reduce(DataFrame.unionByName, results).filter(~F.col("success")).select(
+        "asset", "check_id", "check_type", "column_name", "severity", "evaluated_count", "unexpected_count",
+        share.alias("unexpected_share"))
+
+
+def gate_offending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows behind every gate check's unexpected count, by natural key, to be corrected at their source."""
+    rows = [offending_rows(table, checks, keys).select(F.lit(asset).alias("asset"), "check_id", "severity", "row_key", "observed")
+            for asset, table, checks, keys in _gated_tables(spark, data_dir)]
+    return reduce(DataFrame.unionByName, rows)

@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stratum.operators import marts
-from stratum.operators.checks import GateFailed
 from stratum.operators.current_state import dimension_current_state, fact_current_state
-from stratum.operators.publish import publish_gated
+from stratum.operators.publish import publish_gated, replace_table
 from stratum.retail import (
     DIM_CATEGORY,
     DIM_CUSTOMER,
     DIM_GEOLOCATION,
     DIM_PRODUCT,
+    DIM_SELLER,
     FACT_ORDER_ITEMS,
     FACT_ORDER_PAYMENTS,
     FACT_ORDER_REVIEWS,
@@ -46,8 +46,7 @@ def typed_dimension(spark: SparkSession, data_dir: str, spec: TableSpec) -> Data
 def _published(spark: SparkSession, candidate: DataFrame, asset: str) -> DataFrame:
     work = new_run_folder(spark, asset)
     outcome = publish_gated(candidate, MART_CHECKS[asset], asset, f"{work}/{asset}", work, f"{work}/run_log")
-    if not outcome.published:
-        raise GateFailed(asset, outcome.gate.n_critical_failed if outcome.gate else 0)
+    outcome.gate.raise_if_blocked()
     return spark.read.parquet(f"{work}/{asset}")
 
 
@@ -121,3 +120,25 @@ def approx_daily_unique_customers(spark: SparkSession, data_dir: str) -> DataFra
     """Orders and estimated distinct people ordering, per UTC purchase date."""
     return marts.approx_daily_unique_customers(typed_fact(spark, data_dir, FACT_ORDERS),
                                                typed_dimension(spark, data_dir, DIM_CUSTOMER))
+
+
+def order_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each order's lines cost against what was paid for it; balanced orders included."""
+    return marts.order_payment_reconciliation(typed_fact(spark, data_dir, FACT_ORDER_ITEMS),
+                                              typed_fact(spark, data_dir, FACT_ORDER_PAYMENTS))
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many people of each first-purchase month order again, by months since."""
+    return marts.customer_cohort_retention(typed_fact(spark, data_dir, FACT_ORDERS),
+                                           typed_dimension(spark, data_dir, DIM_CUSTOMER))
+
+
+def sales_wide_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """One wide row per order line for BI tools, written in full and then put in place of the table at `target`."""
+    wide = marts.sales_wide_table(
+        typed_fact(spark, data_dir, FACT_ORDER_ITEMS), typed_fact(spark, data_dir, FACT_ORDERS),
+        *[typed_dimension(spark, data_dir, d) for d in (DIM_CUSTOMER, DIM_SELLER, DIM_PRODUCT, DIM_CATEGORY)])
+    target = target or f"{new_run_folder(spark, 'sales')}/sales_wide_table"
+    replace_table(wide, target)
+    return spark.read.parquet(target)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from stratum.spec import Check, TableSpec, null_rule
+from stratum.spec import Check, HardRule, TableSpec, null_rule
 
 # The 27 two-letter Brazilian state codes accepted by the state checks.
 BRAZIL_STATES = (
@@ -88,6 +88,12 @@ FACT_ORDERS = TableSpec(
     raw_ddl=_ddl(RAW_ORDERS_COLUMNS),
 )
 
+# Two of the gate's row-level checks as hard rules, for rebuilding the orders without such rows.
+STRICTER_ORDER_RULES = (
+    HardRule("order_status_unknown", f"order_status NOT IN {ORDER_STATUSES}"),
+    HardRule("delivered_before_purchase", "order_delivered_customer_date < order_purchase_timestamp"),
+)
+
 FACT_ORDER_ITEMS = TableSpec(
     name="fact_order_items",
     label="order_items",
