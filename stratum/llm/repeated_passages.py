@@ -50,22 +50,31 @@ def _anchors(text: np.ndarray, length: int) -> np.ndarray:
     return _sliding(hashes, length - ANCHOR_BYTES + 1)
 
 
-def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
-    """Positions of `text` ordered by the `depth` bytes that follow; bytes past the end count as smallest."""
+def suffix_order(text: np.ndarray, depth: int, wanted: np.ndarray) -> np.ndarray:
+    """Positions of `text` where `wanted` holds, ordered by the `depth` bytes that follow; bytes past the end count as smallest.
+
+    Other positions are ordered only where a wanted one follows from them, and may appear too.
+    """
     size = len(text)
     following = np.append(text[1:], 0)
     # A suffix is smaller than its successor if the next differing byte is larger.
-    change = np.flatnonzero(text != following)
-    at = np.searchsorted(change, np.arange(size))
-    rises = np.append(following > text, False)[np.append(change, size)[at]]
-    first = np.flatnonzero(rises)
+    differs = text != following
+    rises = np.append(following > text, False)[np.append(np.flatnonzero(differs), size)[np.cumsum(differs) - differs]]
+    # A suffix that doesn't rise follows from its successor, and so on up to the next that does.
+    at = np.arange(size)
+    last_wanted = np.maximum.accumulate(np.where(wanted, at, -1))
+    last_rise = np.maximum.accumulate(np.where(rises, at, -1))
+    used = wanted | (last_wanted > np.append(-1, last_rise[:-1])[:size])
+    falls = used & ~rises
+
+    first = np.flatnonzero(rises & used)
     padded = np.concatenate([text, np.zeros(depth + 8, np.uint8)])
-    words = [np.lib.stride_tricks.sliding_window_view(padded, 8)[first + i].copy().view(">u8").ravel() for i in range(0, depth, 8)]
+    words = [np.lib.stride_tricks.sliding_window_view(padded, 8)[first + i].copy().view(">u8").ravel().astype(np.uint64)
+             for i in range(0, depth, 8)]
     first = first[np.lexsort(words[::-1])]
-
-    direct = [first[text[first] == c] for c in range(256)] if len(first) else [first] * 256
+    direct = np.split(first, np.searchsorted(text[first], np.arange(1, 256)))
     induced: list[list[np.ndarray]] = [[] for _ in range(256)]
-    if size and not rises[-1]:
+    if size and falls[-1]:
         induced[text[-1]].append(np.array([size - 1]))
     order = []
     for c in range(256):
@@ -73,11 +82,11 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
         while len(level):  # runs of the same byte follow from each other
             found.append(level)
             before = level[level > 0] - 1
-            level = before[(text[before] == c) & ~rises[before]]
+            level = before[(text[before] == c) & falls[before]]
         bucket = np.concatenate([np.zeros(0, np.int64), *found, direct[c]])
         order.append(bucket)
         before = bucket[bucket > 0] - 1
-        before = before[(text[before] > c) & ~rises[before]]
+        before = before[(text[before] > c) & falls[before]]
         into = text[before]
         by_byte = np.argsort(into, kind="stable")
         for part in np.split(before[by_byte], np.flatnonzero(np.diff(into[by_byte])) + 1) if len(before) else []:
@@ -105,8 +114,9 @@ def repeated_starts(pieces: list[bytes], owners: np.ndarray, length: int) -> lis
     sizes = np.array([len(p) for p in number])
     ends = np.cumsum(sizes)
     text, piece = np.frombuffer(b"".join(number), np.uint8), np.repeat(np.arange(len(number)), sizes)
-    order = suffix_order(text, length)
-    order = order[order + length <= ends[piece[order]]]
+    whole = np.arange(len(text)) + length <= ends[piece]
+    order = suffix_order(text, length, whole)
+    order = order[whole[order]]
     group = _equal_runs(text, order, length)
     least = np.full(len(order), np.iinfo(np.int64).max)
     np.minimum.at(least, group, first[piece[order]])

@@ -105,7 +105,7 @@ def test_suffixes_are_in_order():
     rng = np.random.default_rng(2)
     for letters in (1, 2, 20):
         text = rng.integers(97, 97 + letters, 300).astype(np.uint8)
-        keys = [text.tobytes()[i:i + 16].ljust(16, b"\0") for i in suffix_order(text, 16)]
+        keys = [text.tobytes()[i:i + 16].ljust(16, b"\0") for i in suffix_order(text, 16, np.ones(len(text), bool))]
         assert len(keys) == 300 and keys == sorted(keys)
 
 
