@@ -25,6 +25,8 @@ from stratum.sources.tables import read_table
 ANCHOR_BYTES = 16
 #: Bytes around shared anchors that are sorted together; the texts of one anchor are never split.
 SORTED_AT_ONCE = 1 << 20
+#: Rows of a batch that leaves the step which cuts texts.
+PIECES_AT_ONCE = 100_000
 
 
 def _sliding(values: np.ndarray, width: int) -> np.ndarray:
@@ -105,16 +107,15 @@ def _equal_runs(text: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(differs)])[: len(order)]
 
 
-def repeated_starts(pieces: list[bytes], owners: np.ndarray, length: int) -> list[np.ndarray]:
-    """Per piece the starts of passages that a piece with a smaller owner also has. Equal pieces are sorted once."""
-    number: dict[bytes, int] = {}
-    which = np.array([number.setdefault(p, len(number)) for p in pieces])
-    first = np.full(len(number), np.iinfo(np.int64).max)
+def repeated_starts(pieces: pa.Array, owners: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Passages that a piece with a smaller owner also has, as (number of the piece, start in it). Equal pieces are sorted once."""
+    coded = pieces.dictionary_encode()
+    which, bounds = coded.indices.to_numpy(), np.frombuffer(coded.dictionary.buffers()[1], np.int32)[: len(coded.dictionary) + 1].astype(np.int64)
+    first = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
     np.minimum.at(first, which, owners)
-    sizes = np.array([len(p) for p in number])
-    ends = np.cumsum(sizes)
-    text, piece = np.frombuffer(b"".join(number), np.uint8), np.repeat(np.arange(len(number)), sizes)
-    whole = np.arange(len(text)) + length <= ends[piece]
+    sizes = np.diff(bounds)
+    text, piece = np.frombuffer(coded.dictionary.buffers()[2], np.uint8)[: bounds[-1]], np.repeat(np.arange(len(sizes)), sizes)
+    whole = np.arange(len(text)) + length <= bounds[1:][piece]
     order = suffix_order(text, length, whole)
     order = order[whole[order]]
     group = _equal_runs(text, order, length)
@@ -122,7 +123,15 @@ def repeated_starts(pieces: list[bytes], owners: np.ndarray, length: int) -> lis
     np.minimum.at(least, group, first[piece[order]])
     smallest = np.full(len(text), np.iinfo(np.int64).max)
     smallest[order] = least[group]
-    return [np.flatnonzero(smallest[end - size:end] < owner) for end, size, owner in zip(ends[which], sizes[which], owners)]
+    number, start = _ranges(np.maximum(sizes - length + 1, 0)[which])
+    repeated = smallest[bounds[which][number] + start] < owners[number]
+    return number[repeated], start[repeated]
+
+
+def _ranges(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every place of ranges of the given sizes, as (number of the range, place in it)."""
+    number = np.repeat(np.arange(len(sizes)), sizes)
+    return number, np.arange(len(number)) - (np.cumsum(sizes) - sizes)[number]
 
 
 def _whole_runs(batches: Iterator[pa.RecordBatch], rows_at_least: int) -> Iterator[pa.Table]:
@@ -178,28 +187,33 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, length: int =
             yield from part.filter(pa.array(same[:-1] | same[1:])).combine_chunks().to_batches()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["anchor", "node", "owner", "start", "piece"]
         for batch in batches:
-            columns: list[list] = [[] for _ in names]
+            found, contents = [np.zeros((4, 0), np.int64)], [np.zeros(0, np.uint8)]
             for node, owner, content, wanted in zip(*(batch.column(c).to_pylist() for c in ("node", "owner", "text", "anchors"))):
-                least = _anchors(_as_bytes(content), length).view(np.int64)
+                text = _as_bytes(content)
+                least = _anchors(text, length).view(np.int64)
                 firsts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-                lasts = np.append(firsts[1:], len(least)) - 1
+                sizes = np.append(firsts[1:], len(least)) - firsts + length - 1
                 held = np.isin(least[firsts], np.array(wanted, np.int64))
-                for first, last in zip(firsts[held].tolist(), lasts[held].tolist()):
-                    for column, value in zip(columns, (int(least[first]), node, owner, first, content[first:last + length])):
-                        column.append(value)
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 4 + [pa.binary()])], names)
+                firsts, sizes = firsts[held], sizes[held]
+                number, place = _ranges(sizes)
+                contents.append(text[firsts[number] + place])
+                found.append(np.stack([least[firsts], np.full(len(firsts), node), np.full(len(firsts), owner), firsts << 32 | sizes]))
+            anchor, node, owner, place = np.concatenate(found, axis=1)
+            bounds = np.append(0, np.cumsum(place & 0xFFFFFFFF)).astype(np.int64)
+            pieces = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(place), [None, pa.py_buffer(bounds), pa.py_buffer(np.concatenate(contents))])
+            table = pa.table([*map(pa.array, (anchor, node, owner, place >> 32)), pieces], ["anchor", "node", "owner", "start", "piece"])
+            for at in range(0, len(place), PIECES_AT_ONCE):
+                part = table.slice(at, PIECES_AT_ONCE)
+                yield from part.set_column(4, "piece", part["piece"].cast(pa.binary())).to_batches()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _whole_runs(batches, SORTED_AT_ONCE // length):
             if not part.num_rows:
                 continue
-            found = repeated_starts(part["piece"].to_pylist(), part["owner"].to_numpy(), length)
-            sizes = [len(f) for f in found]
-            starts = np.concatenate(found) + np.repeat(part["start"].to_numpy(), sizes)
-            breaks = np.flatnonzero(np.concatenate([[True], (np.diff(starts) != 1) | (np.diff(np.repeat(np.arange(len(sizes)), sizes)) != 0)])[: len(starts)])
-            nodes = np.repeat(part["node"].to_numpy(), sizes)
+            piece, starts = repeated_starts(pa.concat_arrays(part["piece"].chunks), part["owner"].to_numpy(), length)
+            nodes, starts = part["node"].to_numpy()[piece], starts + part["start"].to_numpy()[piece]
+            breaks = np.flatnonzero(np.concatenate([[True], (np.diff(starts) != 1) | (np.diff(piece) != 0)])[: len(starts)])
             lasts = np.append(breaks[1:], len(starts))[: len(breaks)] - 1
             yield pa.record_batch([pa.array(nodes[breaks]), pa.array(starts[breaks]), pa.array(starts[lasts] + length)], ["node", "start", "end"])
 
