@@ -160,16 +160,17 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, length: int =
     A byte goes if a passage of `length` bytes that covers it also starts in a document with a smaller id.
     Passages never cross documents and are judged on the texts as given. Null texts count as empty.
     Repeated ids are not smaller than each other. A document without an id counts as the last.
-    Texts are stored once, bucketed by a hash of their content, so later steps join them without
-    another shuffle; that table is dropped when the result is stored.
+    Texts are stored once, bucketed by a hash of their content, and so are their results: later steps
+    join either without another shuffle of texts. The first table is dropped when the second is stored.
     """
     if length < ANCHOR_BYTES:
         raise ValueError(f"passages need {ANCHOR_BYTES} bytes at least")
     table = f"passages_{uuid.uuid4().hex}"
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    rows = docs.select("doc_id", text.alias("text")).withColumn("node", F.xxhash64("text"))
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (rows.groupBy("node").agg(F.coalesce(F.min("doc_id"), F.lit((1 << 63) - 1)).alias("owner"), F.first("text").alias("text"))
+    text, size = F.coalesce("text", F.lit("")).cast("binary"), F.octet_length("text").cast("long")
+    rows = docs.select("doc_id", text.alias("text")).select("doc_id", "text", size.alias("n_bytes"))
+    short, long = rows.where(size < length), rows.where(size >= length).withColumn("node", F.xxhash64("text"))
+    buckets, last = int(spark.conf.get("spark.sql.shuffle.partitions")), F.lit((1 << 63) - 1)
+    (long.groupBy("node").agg(F.coalesce(F.min("doc_id"), last).alias("owner"), F.first("text").alias("text"))
      .write.bucketBy(buckets, "node").saveAsTable(table))
     texts = spark.table(table)
 
@@ -222,7 +223,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, length: int =
             removed, spans, kept = [], [], []
             for content, ranges in zip(batch.column("text").to_pylist(), batch.column("ranges").to_pylist()):
                 at, parts, count = 0, [], 0
-                for start, end in sorted((r["start"], r["end"]) for r in ranges):
+                for start, end in sorted((r["start"], r["end"]) for r in ranges or []):
                     if start > at or not count:
                         parts.append(content[at:start])
                         count += 1
@@ -240,20 +241,21 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, length: int =
         cut, "anchor bigint, node bigint, owner bigint, start bigint, piece binary")
     ranges = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "node bigint, start bigint, end bigint")
     gathered = ranges.groupBy("node").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    stripped = texts.join(gathered, "node").select("node", "text", "ranges").mapInArrow(
+    stripped = texts.join(gathered, "node", "left").select("node", "text", "ranges").mapInArrow(
         strip, "node bigint, n_removed bigint, n_spans bigint, kept binary")
-    result = f"{new_run_folder(spark, 'passages')}/stripped"
-    stripped.write.parquet(result)
-    owners = texts.select("node", "owner").join(spark.read.parquet(result), "node", "left")
-    owners.write.parquet(f"{result}_owners")
+    owners, result = f"{new_run_folder(spark, 'passages')}/owners", f"{table}_stripped"
+    texts.select("node", "owner").write.parquet(owners)
+    stripped.write.option("path", f"{new_run_folder(spark, 'passages')}/stripped").bucketBy(buckets, "node").saveAsTable(result)
+    kept = spark.table(result)
     spark.sql(f"DROP TABLE {table}")
-
-    found, size = spark.read.parquet(f"{result}_owners"), F.octet_length("text").cast("long")
-    copy = F.coalesce(F.col("doc_id") > F.col("owner"), F.lit(False)) & (size >= length)
-    return rows.join(found, "node").select(
-        "doc_id", size.alias("n_bytes"), F.when(copy, size).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
-        F.when(copy, 1).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"),
-        F.when(copy, F.lit(b"")).otherwise(F.coalesce("kept", "text")).alias("kept"))
+    spark.sql(f"DROP TABLE {result}")  # its files stay in the run's folder
+
+    # Copies are told by their ids alone, so a text with very many copies meets its result once.
+    told = long.select("doc_id", "n_bytes", "node").join(spark.read.parquet(owners), "node")
+    copy = F.coalesce("doc_id", last) > F.col("owner")
+    return (told.where(~copy).join(kept, "node").select("doc_id", "n_bytes", "n_removed", "n_spans", "kept")
+            .unionByName(told.where(copy).select("doc_id", "n_bytes", F.col("n_bytes").alias("n_removed"), F.lit(1).cast("long").alias("n_spans"), F.lit(b"").alias("kept")))
+            .unionByName(short.select("doc_id", "n_bytes", F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"), F.col("text").alias("kept"))))
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
