@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratum.llm.shuffles import shuffles_deleted_after_use
 from stratum.session import new_run_folder
 from stratum.sources.tables import read_table
 
@@ -170,8 +171,9 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, length: int =
     rows = docs.select("doc_id", text.alias("text")).select("doc_id", "text", size.alias("n_bytes"))
     short, long = rows.where(size < length), rows.where(size >= length).withColumn("node", F.xxhash64("text"))
     buckets, last = int(spark.conf.get("spark.sql.shuffle.partitions")), F.lit((1 << 63) - 1)
-    (long.groupBy("node").agg(F.coalesce(F.min("doc_id"), last).alias("owner"), F.first("text").alias("text"))
-     .write.bucketBy(buckets, "node").saveAsTable(table))
+    distinct = long.groupBy("node").agg(F.coalesce(F.min("doc_id"), last).alias("owner"), F.first("text").alias("text"))
+    with shuffles_deleted_after_use(spark):
+        distinct.write.bucketBy(buckets, "node").saveAsTable(table)
     texts = spark.table(table)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,22 +238,29 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, length: int =
                                   ["node", "n_removed", "n_spans", "kept"])
 
     meeting = texts.select("node", "text").mapInArrow(anchors, "anchor bigint, node bigint").repartition("anchor").sortWithinPartitions("anchor")
-    wanted = meeting.mapInArrow(shared, "anchor bigint, node bigint").groupBy("node").agg(F.collect_list("anchor").alias("anchors"))
+    folder = new_run_folder(spark, "passages")
+
+    def stored(step: DataFrame, name: str) -> DataFrame:
+        """The step's rows, bucketed by node; only the catalog's entry is dropped, the files stay in the run's folder."""
+        with shuffles_deleted_after_use(spark):
+            step.write.option("path", f"{folder}/{name}").bucketBy(buckets, "node").saveAsTable(f"{table}_{name}")
+        rows = spark.table(f"{table}_{name}")
+        spark.sql(f"DROP TABLE {table}_{name}")
+        return rows
+
+    wanted = stored(meeting.mapInArrow(shared, "anchor bigint, node bigint").groupBy("node").agg(F.collect_list("anchor").alias("anchors")), "anchors")
     pieces = texts.join(wanted, "node").select("node", "owner", "text", "anchors").mapInArrow(
         cut, "anchor bigint, node bigint, owner bigint, start bigint, piece binary")
     ranges = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "node bigint, start bigint, end bigint")
     gathered = ranges.groupBy("node").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     stripped = texts.join(gathered, "node", "left").select("node", "text", "ranges").mapInArrow(
         strip, "node bigint, n_removed bigint, n_spans bigint, kept binary")
-    owners, result = f"{new_run_folder(spark, 'passages')}/owners", f"{table}_stripped"
-    texts.select("node", "owner").write.parquet(owners)
-    stripped.write.option("path", f"{new_run_folder(spark, 'passages')}/stripped").bucketBy(buckets, "node").saveAsTable(result)
-    kept = spark.table(result)
+    texts.select("node", "owner").write.parquet(f"{folder}/owners")
+    kept = stored(stripped, "stripped")
     spark.sql(f"DROP TABLE {table}")
-    spark.sql(f"DROP TABLE {result}")  # its files stay in the run's folder
 
     # Copies are told by their ids alone, so a text with very many copies meets its result once.
-    told = long.select("doc_id", "n_bytes", "node").join(spark.read.parquet(owners), "node")
+    told = long.select("doc_id", "n_bytes", "node").join(spark.read.parquet(f"{folder}/owners"), "node")
     copy = F.coalesce("doc_id", last) > F.col("owner")
     return (told.where(~copy).join(kept, "node").select("doc_id", "n_bytes", "n_removed", "n_spans", "kept")
             .unionByName(told.where(copy).select("doc_id", "n_bytes", F.col("n_bytes").alias("n_removed"), F.lit(1).cast("long").alias("n_spans"), F.lit(b"").alias("kept")))
