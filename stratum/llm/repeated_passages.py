@@ -2,8 +2,10 @@
 
 A passage is a run of bytes of a fixed length. Texts are cut so that equal passages meet: every
 passage holds an anchor, the short run of bytes with the smallest hash in it, and
-equal passages hold the same one. Only texts around anchors that several texts
-share are gathered, by anchor, and sorted there as suffixes in two stages: suffixes
+equal passages hold the same one. An anchor leaves a passage at least half of its other
+bytes on one side, so texts that share only the anchor, by chance, are told apart by a hash
+of each side. Texts around the other shared anchors are gathered, by anchor, and
+sorted there as suffixes in two stages: suffixes
 smaller than their successor are sorted directly, all others follow from them by
 scanning the buckets of first bytes in order. Neighbours in that order show how
 long their common beginning is, and so which passages are equal.
@@ -41,8 +43,8 @@ def _sliding(values: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
-def _anchors(text: np.ndarray, length: int) -> np.ndarray:
-    """For every position the smallest hash of an anchor within the passage that starts there."""
+def _anchor_hashes(text: np.ndarray) -> np.ndarray:
+    """A hash of the anchor at every position."""
     hashes, width = text.astype(np.uint64) + np.uint64(1), 1
     factor = 0x9E3779B97F4A7C15
     while width < ANCHOR_BYTES:
@@ -50,7 +52,33 @@ def _anchors(text: np.ndarray, length: int) -> np.ndarray:
         hashes ^= hashes >> np.uint64(29)
         factor = (factor * factor + 2) % (1 << 64)
         width *= 2
-    return _sliding(hashes, length - ANCHOR_BYTES + 1)
+    return hashes
+
+
+def _anchors(text: np.ndarray, length: int) -> np.ndarray:
+    """For every position the smallest hash of an anchor within the passage that starts there."""
+    return _sliding(_anchor_hashes(text), length - ANCHOR_BYTES + 1)
+
+
+def _anchors_in_context(text: np.ndarray, length: int) -> np.ndarray:
+    """Rows (anchor, hash of the bytes before it, hash of those after it) for the anchors of all passages of `text`.
+
+    Each side has half of a passage's other bytes. Its hash is 0 where the text ends earlier.
+    """
+    hashes, reach = _anchor_hashes(text), length - ANCHOR_BYTES
+    # An anchor counts where it is the smallest of some passage: there the largest of the passages' anchors is itself.
+    smallest = np.pad(_sliding(hashes, reach + 1), reach)
+    at = np.flatnonzero(~_sliding(~smallest, reach + 1) == hashes)
+    side = (reach + 1) // 2
+    windows = np.lib.stride_tricks.sliding_window_view(text, side)
+    weights = np.cumprod(np.full(side, 0x9E3779B97F4A7C15, np.uint64))
+    rows = np.zeros((3, len(at)), np.uint64)
+    rows[0] = hashes[at]
+    for row, start in ((1, at - side), (2, at + ANCHOR_BYTES)):
+        inside = (start >= 0) & (start + side <= len(text))
+        rows[row, inside] = ((windows[start[inside]] + np.uint64(1)) @ weights >> np.uint64(32)) | np.uint64(1)
+    _, first = np.unique(rows[0] ^ rows[1] * weights[-1] ^ rows[2] << np.uint64(32), return_index=True)
+    return rows[:, first]
 
 
 def suffix_order(text: np.ndarray, depth: int, wanted: np.ndarray) -> np.ndarray:
@@ -164,8 +192,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, length: int =
     Texts are stored once, bucketed by a hash of their content, and so are their results: later steps
     join either without another shuffle of texts. The first table is dropped when the second is stored.
     """
-    if length < ANCHOR_BYTES:
-        raise ValueError(f"passages need {ANCHOR_BYTES} bytes at least")
+    if length <= ANCHOR_BYTES:
+        raise ValueError(f"passages need more than {ANCHOR_BYTES} bytes")
     table = f"passages_{uuid.uuid4().hex}"
     text, size = F.coalesce("text", F.lit("")).cast("binary"), F.octet_length("text").cast("long")
     rows = docs.select("doc_id", text.alias("text")).select("doc_id", "text", size.alias("n_bytes"))
@@ -178,16 +206,26 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, length: int =
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(_anchors(_as_bytes(t), length)) if len(t) >= length else np.zeros(0, np.uint64)
-                     for t in batch.column("text").to_pylist()]
-            nodes = np.repeat(batch.column("node").to_numpy(), [len(f) for f in found])
-            yield pa.record_batch([pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)), pa.array(nodes)], ["anchor", "node"])
+            found = [_anchors_in_context(_as_bytes(t), length) for t in batch.column("text").to_pylist()]
+            nodes = np.repeat(batch.column("node").to_numpy(), [f.shape[1] for f in found])
+            anchor, before, after = np.concatenate([np.zeros((3, 0), np.uint64), *found], axis=1)
+            sides = before << np.uint64(32) | after
+            yield pa.record_batch([pa.array(anchor.view(np.int64)), pa.array(nodes), pa.array(sides.view(np.int64))], ["anchor", "node", "sides"])
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _whole_runs(batches, 100_000):
-            keys = part["anchor"].to_numpy()
+            keys, nodes, sides = (part[c].to_numpy() for c in ("anchor", "node", "sides"))
             same = np.concatenate([[False], keys[1:] == keys[:-1], [False]])[: len(keys) + 1]
-            yield from part.filter(pa.array(same[:-1] | same[1:])).combine_chunks().to_batches()
+            several = np.flatnonzero(same[:-1] | same[1:])
+            keys, nodes, sides = keys[several], nodes[several], sides[several].view(np.uint64)
+            held = np.zeros(len(keys), bool)
+            for side in (sides >> np.uint64(32), sides & np.uint64(0xFFFFFFFF)) if len(keys) else ():
+                order = np.lexsort((side, keys))
+                k, s, n = keys[order], side[order], nodes[order]
+                starts = np.flatnonzero(np.concatenate([[True], (k[1:] != k[:-1]) | (s[1:] != s[:-1])]))
+                differ = np.minimum.reduceat(n, starts) != np.maximum.reduceat(n, starts)
+                held[order] |= np.repeat(differ, np.diff(np.append(starts, len(n)))) & (s > 0)
+            yield pa.record_batch([pa.array(keys[held]), pa.array(nodes[held])], ["anchor", "node"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -237,7 +275,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, length: int =
             yield pa.record_batch([batch.column("node"), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
                                   ["node", "n_removed", "n_spans", "kept"])
 
-    meeting = texts.select("node", "text").mapInArrow(anchors, "anchor bigint, node bigint").repartition("anchor").sortWithinPartitions("anchor")
+    meeting = texts.select("node", "text").mapInArrow(anchors, "anchor bigint, node bigint, sides bigint").repartition("anchor").sortWithinPartitions("anchor")
     folder = new_run_folder(spark, "passages")
 
     def stored(step: DataFrame, name: str) -> DataFrame:
