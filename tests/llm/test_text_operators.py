@@ -18,6 +18,7 @@ from stratum.llm import byte_bpe, personal_data
 from stratum.llm.components import connected_components, spanning_links
 from stratum.llm.contamination import find_benchmark_text
 from stratum.llm.repeated_passages import remove_repeated_passages, suffix_order
+from stratum.llm.shuffles import CLEAN_UP, shuffles_deleted_after_use
 from stratum.llm.simhash import fingerprint_links, simhash_groups
 from stratum.llm.toxicity import score_toxicity
 
@@ -128,6 +129,31 @@ def test_repeated_passages_match_brute_force(spark):
     assert sorted((*r[:4], bytes(r.kept)) for r in got) == sorted(want)
 
 
+def test_passages_of_exact_length_are_found_at_the_edges_of_texts(spark):
+    rng = np.random.default_rng(13)
+
+    def text(size):
+        return "".join(rng.choice(list("abcdefghij"), size))
+
+    texts, want = [], {}
+    for i in range(0, 400, 4):
+        shared = text(50)
+        # The whole passage at the end or start of a text, and once all but its last byte.
+        texts += [(i, text(rng.integers(0, 60)) + shared), (i + 1, shared + "." + text(rng.integers(0, 60))),
+                  (i + 2, shared[:49] + "!" + text(rng.integers(0, 60))), (i + 3, "?" + shared)]
+        want |= {i: 0, i + 1: 50, i + 2: 0, i + 3: 50}
+    got = remove_repeated_passages(spark, documents(spark, texts))
+    assert {r.doc_id: r.n_removed for r in got.collect()} == want
+
+
+def test_used_shuffles_setting_is_put_back(spark):
+    before = spark.conf.get(CLEAN_UP)
+    with pytest.raises(ValueError), shuffles_deleted_after_use(spark):
+        assert spark.conf.get(CLEAN_UP) == "true"
+        raise ValueError
+    assert spark.conf.get(CLEAN_UP) == before
+
+
 def test_toxic_texts_are_found_in_held_out_rows(spark):
     rng = np.random.default_rng(11)
     plain, rude = [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300)], ["grobble", "snarfle", "blurgh"]
