@@ -146,6 +146,17 @@ def test_passages_of_exact_length_are_found_at_the_edges_of_texts(spark):
     assert {r.doc_id: r.n_removed for r in got.collect()} == want
 
 
+def test_passages_of_empty_tables_missing_ids_and_clashing_columns(spark):
+    assert remove_repeated_passages(spark, documents(spark, [])).collect() == []
+    few = remove_repeated_passages(spark, documents(spark, [(1, "ab"), (2, "ab"), (3, None)])).collect()
+    assert sorted((r.doc_id, r.n_bytes, r.n_removed) for r in few) == [(1, 2, 0), (2, 2, 0), (3, 0, 0)]
+    # A row without an id is last; rows with the same id don't take from each other.
+    rows = [(None, "x1" * 40), (5, "x1" * 40), (5, "x1" * 40), (None, "y2" * 30), (None, "y2" * 30)]
+    clashing = documents(spark, rows).withColumn("node", F.lit("n")).withColumn("owner", F.lit("o")).withColumn("n_bytes", F.lit(0))
+    got = remove_repeated_passages(spark, clashing).collect()
+    assert sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in got) == [(0, 60, 0), (0, 60, 0), (0, 80, 80), (5, 80, 0), (5, 80, 0)]
+
+
 def test_used_shuffles_setting_is_put_back(spark):
     before = spark.conf.get(CLEAN_UP)
     with pytest.raises(ValueError), shuffles_deleted_after_use(spark):
