@@ -90,6 +90,28 @@ def test_personal_spans_of_odd_texts(spark):
     assert hidden[0] == "<EMAIL><EMAIL>" and hidden[3] == "é😀<PHONE>" and hidden[6:8] == [None, ""] and hidden[10] == texts[10]
 
 
+def personal_parts(spark, texts):
+    """Per text the pieces that count as personal, and the redacted text."""
+    docs = documents(spark, enumerate(texts))
+    names = [kind.name for kind in personal_data.BASE_KINDS + personal_data.MORE_KINDS]
+    found = personal_data.find_personal_data(docs).orderBy("doc.doc_id").collect()
+    cut = lambda text, span: text[int(span.split(":")[1]):int(span.split(":")[2])]
+    return ([[cut(r.doc.text, s) for name in names for s in r[name]] for r in found],
+            [r.text for r in personal_data.redact(docs).orderBy("doc_id").collect()])
+
+
+def test_numbers_are_found_whatever_follows_them(spark):
+    # Published example numbers, not real accounts or cards.
+    german, british, amex, visa = "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "378282246310005", "4111 1111 1111 1111"
+    cases = {f"{german} Bank": [german], f"{german} BIC COBADEFF": [german], f"{british} 12 Main": [british], f"é😀 {german} {british} 7": [german, british],
+             f"IT20 {german} A": [german], f"{german}1": [], f"Amex {amex} 12/27": [amex], "visa 4222222222222 12/27": ["4222222222222"],
+             f"{visa} 12/27": [visa], f"12/27 {visa}": [visa], visa: [visa], f"{amex} 12/27": []}
+    found, hidden = personal_parts(spark, cases)
+    assert dict(zip(cases, found)) == cases
+    assert hidden[:4] == ["<IBAN> Bank", "<IBAN> BIC COBADEFF", "<IBAN> 12 Main", "é😀 <IBAN> <IBAN> 7"]
+    assert hidden[6] == "Amex <SHORT_CARD> 12/27" and hidden[9] == "<CARD_AMONG_DIGITS> 12/27"
+
+
 def test_token_ids_equal_the_tokenizer_librarys_and_decode_exactly(spark):
     rng = np.random.default_rng(9)
     signs = list("ab1'' '  \n\t.streVvelmd'é  ²😀-")
