@@ -116,14 +116,14 @@ def _parts_from_any_start(text: Column, kind: Kind) -> Column:
     starts = F.zip_with(F.split(text, start, -1), F.regexp_extract_all(text, F.lit(start), F.lit(1)),
                         lambda gap, match: F.struct(F.length(gap).alias("gap"), F.when(match.isNotNull(), size(match)).otherwise(0).alias("size")))
 
-    def personal(at: Column, end: Column) -> Column:
-        before = F.substring(text, F.greatest(at - CONTEXT_CHARS, end) + 1, F.least(at - end, F.lit(CONTEXT_CHARS)))
+    def personal(at: Column) -> Column:
+        before = F.substring(text, F.greatest(at - CONTEXT_CHARS, F.lit(0)) + 1, F.least(at, F.lit(CONTEXT_CHARS)))
         near = before.rlike(kind.context) if kind.context else F.lit(False)
         return F.lit(kind.score) + F.when(near, CONTEXT_SCORE).otherwise(0.0) >= MIN_SCORE
 
     def step(done: Column, part: Column) -> Column:
         at = done["next"] + part["gap"]
-        counts = (part["size"] > 0) & (at >= done["end"]) & personal(at, done["end"])
+        counts = (part["size"] > 0) & (at >= done["end"]) & personal(at)
         span = F.struct(done["end"].alias("after"), at.alias("at"), part["size"].alias("size"))
         return F.struct((at + 1).alias("next"), F.when(counts, at + part["size"]).otherwise(done["end"]).alias("end"),
                         F.when(counts, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))

@@ -105,13 +105,21 @@ def test_numbers_are_found_whatever_follows_them(spark):
     german, british, amex, visa = "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "378282246310005", "4111 1111 1111 1111"
     cases = {f"{german} Bank": [german], f"{german} BIC COBADEFF": [german], f"{british} 12 Main": [british], f"é😀 {german} {british} 7": [german, british],
              f"IT20 {german} A": [german], f"{german}1": [], f"Amex {amex} 12/27": [amex], "visa 4222222222222 12/27": ["4222222222222"],
-             f"{visa} 12/27": [visa], f"12/27 {visa}": [visa], visa: [visa], f"{amex} 12/27": []}
+             f"card {amex} 371449635398431": [amex, "371449635398431"], f"{visa} 12/27": [visa], f"12/27 {visa}": [visa], visa: [visa], f"{amex} 12/27": []}
     found, hidden = personal_parts(spark, cases)
     assert dict(zip(cases, found)) == cases
     assert hidden[:4] == ["<IBAN> Bank", "<IBAN> BIC COBADEFF", "<IBAN> 12 Main", "é😀 <IBAN> <IBAN> 7"]
     assert hidden[6] == "Amex <SHORT_CARD> 12/27" and hidden[9] == "<CARD_AMONG_DIGITS> 12/27"
 
 
+def test_context_words_count_for_every_number_after_them(spark):
+    # Numbers made up for the test.
+    far = "SSN 123-45-6789" + "." * 60 + "987-65-4321"
+    found, hidden = personal_parts(spark, ["SSN: 123-45-6789, 987-65-4321", "cards 1, card 378282246310005, 371449635398431", far])
+    assert found == [["123-45-6789", "987-65-4321"], ["378282246310005", "371449635398431"], ["123-45-6789"]]
+    assert hidden[0] == "SSN: <SOCIAL_SECURITY>, <SOCIAL_SECURITY>"
+
+
 def test_token_ids_equal_the_tokenizer_librarys_and_decode_exactly(spark):
     rng = np.random.default_rng(9)
     signs = list("ab1'' '  \n\t.streVvelmd'é  ²😀-")
