@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from stratum.llm.byte_bpe import RANKS_FILE, encode_documents
 from stratum.llm.contamination import contaminated, find_benchmark_text
 from stratum.llm.personal_data import redact
-from stratum.llm.simhash import simhash_groups
+from stratum.llm.simhash import fingerprint_column, fingerprint_groups
 from stratum.llm.toxicity import score_toxicity
 from stratum.session import new_run_folder
 from stratum.sources.tables import read_table
 
+SHINGLE_WORDS = 3
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier doesn't find toxic."""
@@ -29,14 +31,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each SimHash group: the one with the smallest id, or any one row if that id repeats.
+    """One document of each SimHash group: the one with the smallest id, or any one of the group's rows with that id.
 
-    Documents without an id can't be told apart and all stay.
+    Different texts that share an id are different documents. Documents without an id all stay.
     """
-    groups = simhash_groups(spark, docs, shingle_words=3, max_distance=3)
-    first = groups.where("component_id is not null").select(F.col("component_id").alias("doc_id")).distinct()
-    # One shuffle of the texts by id serves the join and the choice among repeated ids.
-    return docs.join(first, "doc_id").dropDuplicates(["doc_id"]).select(docs.columns).unionByName(docs.where("doc_id is null"))
+    groups = fingerprint_groups(spark, docs, SHINGLE_WORDS, max_distance=3)
+    first = groups.where("doc_id = component_id").groupBy("component", "doc_id").agg(F.min("print").alias("print")).drop("component")
+    # One shuffle of the texts serves the join and the choice among copies.
+    named = docs.where("doc_id is not null").withColumn("print", fingerprint_column(F.col("text"), SHINGLE_WORDS))
+    kept = named.join(first, ["doc_id", "print"]).dropDuplicates(["doc_id", "print"])
+    return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

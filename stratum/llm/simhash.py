@@ -154,6 +154,17 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 3) -> DataFrame:
     return met.mapInArrow(meet, "a bigint, b bigint")
 
 
+def fingerprint_groups(spark: SparkSession, docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+    """doc_id, print, component (a fingerprint that names the group) and component_id (its least doc_id) per row of `docs`."""
+    storage_root(spark)
+    rows = docs.select("doc_id", fingerprint_column(docs["text"], shingle_words).alias("print")).checkpoint()
+    classes = rows.groupBy("print").agg(F.min("doc_id").alias("first_id"))
+    found = connected_components(spark, fingerprint_links(classes.select("print"), max_distance))
+    labelled = classes.join(found.withColumnRenamed("node", "print"), "print", "left").withColumn("component", F.coalesce("component", "print"))
+    least = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return rows.join(labelled.join(least, "component").select("print", "component", "component_id"), "print")
+
+
 def simhash_groups(spark: SparkSession, docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """doc_id, fingerprint (16 hex digits) and component_id (least doc_id reachable over links) per row of `docs`.
 
@@ -161,14 +172,8 @@ def simhash_groups(spark: SparkSession, docs: DataFrame, shingle_words: int = 3,
     have fingerprint zero and link like any other. Repeated rows and ids each keep
     their row. A null doc_id never names a component unless it has no other id.
     """
-    storage_root(spark)
-    rows = docs.select("doc_id", fingerprint_column(docs["text"], shingle_words).alias("print")).checkpoint()
-    classes = rows.groupBy("print").agg(F.min("doc_id").alias("first_id"))
-    found = connected_components(spark, fingerprint_links(classes.select("print"), max_distance))
-    labelled = classes.join(found.withColumnRenamed("node", "print"), "print", "left").withColumn("component", F.coalesce("component", "print"))
-    least = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = labelled.join(least, "component").select("print", "component_id")
-    return rows.join(groups, "print").select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+    groups = fingerprint_groups(spark, docs, shingle_words, max_distance)
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

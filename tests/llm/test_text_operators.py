@@ -216,3 +216,10 @@ def test_pipeline_keeps_clean_rows_and_columns(spark, scratch):
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     assert {r.doc_id: (r.text or "")[:12] for r in docs.collect()} == {1: clean[:12], 3: "write to <EM", 4: ""}
     assert corpus_pipeline.run(spark, scratch).where(F.size("ids") >= 0).count() == 3
+
+
+def test_different_texts_of_one_id_all_stay(spark, scratch):
+    one, two, three = (" ".join(f"{word}{i}" for i in range(80)) for word in ("red", "green", "blue"))
+    docs = documents(spark, [(5, one), (5, two), (5, two), (6, two), (2, three), (5, three), (None, one)])
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, scratch)
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(5, one), (5, two), (2, three), (0, one)])
