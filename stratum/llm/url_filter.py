@@ -45,11 +45,13 @@ SITE_RULES = (
     site_rule("block", "net/fr/"),
 )
 #: Hosts and paths of pages that are no prose: link farms, shops' baskets, sign-in forms, gambling and adult sites.
+#: Rules of one name are alternatives that need different words.
 PATTERN_RULES = (
-    Rule("link farm", "block", r"(?i)^[^/]*\b(spam|link)-?farm\b", ("farm",)),
+    Rule("link farm", "block", r"(?i)^[^/]*\b(spam|link)-farm\b", ("farm",)),
+    *(Rule("link farm", "block", rf"(?i)^[^/]*\b{word}\b", (word,)) for word in ("spamfarm", "linkfarm")),
     Rule("gambling", "block", r"(?i)^[^/]*\bcasino\b", ("casino",)),
     Rule("adult", "block", r"(?i)^[^/]*\bporn\b", ("porn",)),
-    Rule("basket", "block", r"(?i)/(shop|store)/(cart|basket)(/|$)", ("shop",)),
+    *(Rule("basket", "block", rf"(?i)/{shop}/(cart|basket)(/|$)", (shop,)) for shop in ("shop", "store")),
     Rule("sign-in", "block", r"(?i)/(account|user)/login(/|$)", ("login",)),
 )
 DEFAULT_VERDICT = "allow"

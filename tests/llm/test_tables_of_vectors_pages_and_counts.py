@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import re
+from itertools import product
 
 import numpy as np
 
@@ -38,6 +40,19 @@ def test_the_longest_site_rule_decides(spark):
         assert (r.rule and (r.rule["name"], r.rule.verdict)) == want
 
 
+def test_every_rule_that_fits_is_fetched(spark):
+    hosts = [f"{a}{b}.example.{c}" for a, b, c in product(["spam", "link", "SPAM-", "link-", "my-link", ""], ["farm", "farms"], ["org", "com"])]
+    hosts += ["casino.example.org", "porn.example.net", "www.example.com"]
+    paths = ["", "/"] + [f"/{a}/{b}{c}" for a, b, c in product(["shop", "store", "Account", "user", "en", "es"], ["cart", "Basket", "login"], ["", "/", "s"])]
+    urls = [f"http://{host}{path}" for host, path in product(hosts, paths)]
+    rules = SITE_RULES + PATTERN_RULES
+    rows = judge(spark, spark.createDataFrame([(url,) for url in urls], "url string"), rules).collect()
+    assert len(rows) == len(urls)
+    for r in rows:
+        fits = [(rule.rank, rule.name, rule.verdict) for rule in rules if re.search(rule.pattern, r.host + r.path)]
+        assert (tuple(r.rule) if r.rule else None) == max(fits, default=None), r.page.url
+
+
 def test_archives_give_back_every_capture(spark, scratch):
     long = "ü" * 600
     pages = [(1, "http://a/", long), (2, "http://b/\r\nx", long), (3, None, "WARC/1.1\r\n\r\n"), (4, "http://d/", None), (4, "http://d/", "WARC/1.1\r\n\r\n"), (None, "u", "t")]
