@@ -20,8 +20,11 @@ from stratum.llm.components import connected_components, spanning_links
 from stratum.session import storage_root
 from stratum.sources.tables import read_table
 
-#: Caps per vector; a pair at cosine 0.93 shares one of them in over 99 of 100 cases.
-CAPS = 12
+#: Caps per vector, times the root of the directions. With more directions each cap is smaller, so that a pair needs
+#: more of them to meet: at cosine 0.93 over 99 of 100 pairs share one with 64 to 4,096 directions (16 million vectors).
+CAPS_PER_ROOT = 1.5
+#: Vectors placed at once, which bounds the memory for their caps.
+PLACED_ROWS = 1024
 #: Vectors compared at once. Larger groups are dealt out as pairs of blocks.
 BLOCK_ROWS = 1024
 SEED = 20
@@ -35,8 +38,9 @@ def _codes(dims: int, directions: int) -> tuple[np.ndarray, list[np.ndarray]]:
     return rotation, [h / np.linalg.norm(h, axis=0) for h in halves]
 
 
-def exceeded_caps(unit: np.ndarray, directions: int, caps: int = CAPS) -> np.ndarray:
-    """Ids of the `caps` filters that each unit vector exceeds most, sorted. Best sums only need the best terms."""
+def exceeded_caps(unit: np.ndarray, directions: int) -> np.ndarray:
+    """Ids of the filters that each unit vector exceeds most, sorted. Best sums only need the best terms."""
+    caps = int(np.ceil(CAPS_PER_ROOT * np.sqrt(directions)))
     rotation, halves = _codes(unit.shape[1], directions)
     turned, at, total, ids = unit @ rotation, 0, np.zeros((len(unit), 1)), np.zeros((len(unit), 1), np.int64)
     for half in halves:
@@ -81,7 +85,7 @@ def cosine_groups(spark: SparkSession, vectors: DataFrame, min_cosine: float = 0
     directions = max(64, 1 << int(np.ceil(np.log2(max(distinct.count(), 1)) / 2)))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, PLACED_ROWS) for b in batches for at in range(0, b.num_rows, PLACED_ROWS)):
             lengths = np.diff(batch.column("embedding").offsets.to_numpy())
             for dims in np.unique(lengths):
                 part = batch.filter(pa.array(lengths == dims))

@@ -7,8 +7,9 @@ import re
 from itertools import product
 
 import numpy as np
+import pytest
 
-from stratum.llm.cap_filters import cosine_groups
+from stratum.llm.cap_filters import cosine_groups, exceeded_caps
 from stratum.llm.token_counts import commit_changes, deletes, inserts, revisions, token_totals
 from stratum.llm.url_filter import PATTERN_RULES, SITE_RULES, judge
 from stratum.llm.web_archive import assemble_captures, read_records, write_archives
@@ -28,6 +29,15 @@ def test_close_vectors_are_found_and_counted(spark):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(302, 307))
 
 
+@pytest.mark.parametrize("directions", [64, 1024, 2048])
+def test_close_pairs_share_a_filter_however_many_there_are(directions):
+    rng = np.random.default_rng(5)
+    one, other = (np.linalg.qr(rng.normal(size=(1000, 64, 2)))[0][..., i] for i in (0, 1))
+    near = 0.93 * one + np.sqrt(1 - 0.93**2) * other
+    pairs = zip(exceeded_caps(one, directions), exceeded_caps(near, directions))
+    assert np.mean([len(np.intersect1d(a, b)) > 0 for a, b in pairs]) > 0.99
+
+
 def test_the_longest_site_rule_decides(spark):
     cases = {"http://WWW.Example.com/en/1?q": ("www.example.com/en/", "allow"), "https://a.example.com/en/": ("example.com/en/", "block"),
              "x://example.com/english": ("com/", "allow"), "http://notexample.com/en/": ("com/", "allow"), "http://b.net/es/#t": ("net/es/", "block"),
