@@ -74,10 +74,15 @@ def offending_rows(df: DataFrame, checks: Sequence[Check], keys: Sequence[str])
 
     Row-level checks share one scan. Row-count checks have no such rows.
     """
+    def as_key(column: str) -> Column:
+        # Days and weeks are days, whether stored as dates or as timestamps.
+        day = isinstance(df.schema[column].dataType, (T.TimestampType, T.TimestampNTZType))
+        return F.date_format(column, "yyyy-MM-dd") if day else F.col(column).cast("string")
+
     def entry(check: Check) -> Column:
         observed = [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in check.columns]
         return F.struct(F.lit(check.check_id).alias("check_id"), F.lit(check.severity).alias("severity"),
-                        F.array(*[F.col(k).cast("string") for k in keys]).alias("row_key"),
+                        F.array(*map(as_key, keys)).alias("row_key"),
                         F.concat_ws(", ", *observed).alias("observed"))
 
     repeats = [c for c in checks if c.check_type in ("unique", "compound_unique")]

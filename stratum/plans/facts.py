@@ -14,10 +14,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.operators.current_state import SOURCE_FILE, fact_candidates, rejected, typed_rows_by_window, unrecovered
-from stratum.operators.publish import put_in_place
+from stratum.operators.change_log import read_latest
+from stratum.operators.current_state import ARRIVAL, SOURCE_FILE, fact_candidates, rejected, typed_rows_by_window, unrecovered
 from stratum.operators.quarantine import REASON, tag_hard_rules
-from stratum.operators.upsert import read_if_exists
 from stratum.retail import (
     FACT_ORDER_ITEMS,
     FACT_ORDER_PAYMENTS,
@@ -30,6 +29,7 @@ from stratum.retail import (
 from stratum.session import new_run_folder, use_utc
 from stratum.sources.files import window_of_path
 from stratum.sources.tables import read_table, stream_table
+from stratum.sources.versions import write_version
 from stratum.spec import TableSpec
 from stratum.streaming.silver import FactTables, drain_fact_stream, gate_fact_table, typed_rows
 
@@ -128,7 +128,7 @@ def rebuild_orders_with_new_rules(spark: SparkSession, data_dir: str) -> DataFra
     """Rebuild typed orders from the stored raw rows under stricter hard rules; the orders that change.
 
     The stricter table is built, quarantined and gated in a folder of its own. Only when it
-    is complete does it replace the typed table, after the changes have been stored.
+    is complete does it become the typed table's newest copy, after the changes have been stored.
     """
     current = run_typed_fact_job(spark, data_dir, FACT_ORDERS)
     stricter = replace(FACT_ORDERS, hard_rules=FACT_ORDERS.hard_rules + STRICTER_ORDER_RULES)
@@ -141,7 +141,8 @@ def rebuild_orders_with_new_rules(spark: SparkSession, data_dir: str) -> DataFra
         "order_id", F.col(REASON).alias("reason"), F.col("order_status").alias("status_before"), "status_after",
         F.col("status_after").isNull().alias("removed"))
     changes.write.parquet(f"{current.root}/changes")
-    # If the new rules reject every row there is no new table, and the old one stays.
-    if read_if_exists(spark, rebuilt.typed) is not None:
-        put_in_place(spark, rebuilt.typed, current.typed)
+    stored, valid = (read_latest(spark, tables.typed, FACT_ORDERS.keys, ARRIVAL) for tables in (current, rebuilt))
+    if stored is not None:
+        # If the new rules reject every order, the table is empty from now on.
+        write_version(stored.limit(0) if valid is None else valid, current.typed)
     return spark.read.parquet(f"{current.root}/changes")

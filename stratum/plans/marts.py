@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratum.operators import marts
 from stratum.operators.current_state import dimension_current_state, fact_current_state
-from stratum.operators.publish import publish_gated, replace_table
+from stratum.operators.publish import publish_gated
 from stratum.retail import (
     DIM_CATEGORY,
     DIM_CUSTOMER,
@@ -28,6 +28,7 @@ from stratum.retail import (
 )
 from stratum.session import new_run_folder, use_utc
 from stratum.sources.tables import read_table
+from stratum.sources.versions import read_newest, write_version
 from stratum.spec import TableSpec
 
 
@@ -135,10 +136,10 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_wide_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """One wide row per order line for BI tools, written in full and then put in place of the table at `target`."""
+    """One wide row per order line for BI tools, written in full as the newest version of the table at `target`."""
     wide = marts.sales_wide_table(
         typed_fact(spark, data_dir, FACT_ORDER_ITEMS), typed_fact(spark, data_dir, FACT_ORDERS),
         *[typed_dimension(spark, data_dir, d) for d in (DIM_CUSTOMER, DIM_SELLER, DIM_PRODUCT, DIM_CATEGORY)])
     target = target or f"{new_run_folder(spark, 'sales')}/sales_wide_table"
-    replace_table(wide, target)
-    return spark.read.parquet(target)
+    write_version(wide, target)
+    return read_newest(spark, target)

@@ -28,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(folder)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of all files below `path`."""
+    files, folder = _located(spark, path)
+    return files.getContentSummary(folder).getLength()
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a folder that this run has written and no longer needs."""
     files, folder = _located(spark, path)

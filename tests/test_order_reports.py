@@ -75,16 +75,16 @@ def test_offending_rows_add_up_to_the_unexpected_counts(spark):
 
 
 def test_every_line_appears_once_in_the_wide_table_and_a_failed_write_keeps_it(spark, scratch):
-    from stratum.operators.publish import replace_table
     from stratum.plans.marts import sales_wide_table
+    from stratum.sources.versions import read_newest, write_version
 
     folder = data_dir("odd")
     wide = sales_wide_table(spark, folder, f"{scratch}/sales")
     lines = facts.order_items_silver_stream(spark, folder).select("order_id", "order_item_id", "price")
     assert wide.select(*lines.columns).exceptAll(lines).isEmpty() and wide.count() == lines.count() > 0
     with pytest.raises(Exception):
-        replace_table(spark.range(3).selectExpr("raise_error('made up') as x"), f"{scratch}/sales")
-    assert spark.read.parquet(f"{scratch}/sales").count() == lines.count()
+        write_version(spark.range(3).selectExpr("raise_error('made up') as x"), f"{scratch}/sales")
+    assert read_newest(spark, f"{scratch}/sales").count() == lines.count()
 
 
 def test_failure_report_agrees_with_the_offending_rows(spark):

@@ -7,7 +7,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from stratum.operators.current_state import fact_current_state
+from stratum.operators.change_log import read_latest
+from stratum.operators.current_state import ARRIVAL, fact_current_state
 from stratum.operators.upsert import upsert_by_key
 from stratum.retail import FACT_ORDERS
 from stratum.sources.files import read_csv, write_csv
@@ -57,9 +58,10 @@ def test_replayed_batch_changes_nothing_and_late_correction_applies(spark, scrat
     t0, t1 = dt.datetime(2024, 1, 8), dt.datetime(2024, 2, 8)
     first = _orders(spark, [_order("o1", "shipped", "f1", t0), _order(None, "shipped", "f1", t0)])
     writer(first, 0)
-    before = sorted(tuple(r) for r in spark.read.parquet(tables.typed).collect())
+    stored = lambda: sorted(tuple(r) for r in read_latest(spark, tables.typed, FACT_ORDERS.keys, ARRIVAL).collect())
+    before = stored()
     writer(first, 0)
-    assert sorted(tuple(r) for r in spark.read.parquet(tables.typed).collect()) == before
+    assert stored() == before
     assert spark.read.parquet(tables.quarantine).count() == 1
     writer(_orders(spark, [_order("o1", "delivered", "f9", t1)]), 1)
     assert [r["order_status"] for r in typed_rows(spark, FACT_ORDERS, tables).collect()] == ["delivered"]
