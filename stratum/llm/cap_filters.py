@@ -1,10 +1,10 @@
 """Near-duplicate embeddings: vectors close in angle meet at the same spherical caps.
 
-The filter directions are a product code: each half of a rotated vector has its own random
-directions, and every pair of one from each half is a filter. The filters
-that a vector exceeds most are decoded from its best directions per half, without
-looking at the others. Vectors are joined on filters and label, and verified by
-their cosine in double precision.
+The filter directions are product codes: each half of a randomly rotated vector has its own random
+directions, and every pair of one from each half is a filter. Several rotations make up for each other's gaps. A vector is filed under all
+filters that it exceeds by a threshold, decoded from its scores per half without
+looking at the others. The threshold follows from random pairs at the wanted cosine: nearly all of them must share a filter.
+Only filters and ids are shuffled at first. Vectors follow where at least two met, and are verified by their cosine in double precision.
 """
 
 from __future__ import annotations
@@ -20,118 +20,207 @@ from stratum.llm.components import connected_components, spanning_links
 from stratum.session import storage_root
 from stratum.sources.tables import read_table
 
-#: Caps per vector, times the root of the directions. With more directions each cap is smaller, so that a pair needs
-#: more of them to meet: at cosine 0.93 over 99 of 100 pairs share one with 64 to 4,096 directions (16 million vectors).
-CAPS_PER_ROOT = 1.5
-#: Vectors placed at once, which bounds the memory for their caps.
+#: Share of pairs at the least cosine that may have no filter in common; closer pairs are missed less often.
+MISSED = 0.002
+#: Random pairs that set the threshold.
+TRIALS = 4000
+#: Vectors of fewer dimensions are not halved: all their directions are filters of their own.
+HALVED_FROM = 20
+ROTATIONS = 16
+#: Vectors placed at once, which bounds the memory for their scores.
 PLACED_ROWS = 1024
 #: Vectors compared at once. Larger groups are dealt out as pairs of blocks.
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 2048
+#: Scores are whole numbers of this scale, so that they don't depend on the order of summation.
+SCALE = 1 << 19
 SEED = 20
 
 
-def _codes(dims: int, directions: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """A rotation, and random unit directions for each half of the rotated vector."""
-    rng = np.random.default_rng(SEED)
-    rotation, _ = np.linalg.qr(rng.normal(size=(dims, dims)))
-    halves = [rng.normal(size=(n, directions)) for n in (dims - dims // 2, dims // 2) if n]
-    return rotation, [h / np.linalg.norm(h, axis=0) for h in halves]
-
-
-def exceeded_caps(unit: np.ndarray, directions: int) -> np.ndarray:
-    """Ids of the filters that each unit vector exceeds most, sorted. Best sums only need the best terms."""
-    caps = int(np.ceil(CAPS_PER_ROOT * np.sqrt(directions)))
-    rotation, halves = _codes(unit.shape[1], directions)
-    turned, at, total, ids = unit @ rotation, 0, np.zeros((len(unit), 1)), np.zeros((len(unit), 1), np.int64)
-    for half in halves:
-        scores = turned[:, at:at + len(half)] @ half
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :caps]
-        total = (total[:, :, None] + np.take_along_axis(scores, best, axis=1)[:, None, :]).reshape(len(unit), -1)
-        ids = (ids[:, :, None] * directions + best[:, None, :]).reshape(len(unit), -1)
-        top = np.argsort(-total, axis=1, kind="stable")[:, :caps]
-        total, ids, at = np.take_along_axis(total, top, axis=1), np.take_along_axis(ids, top, axis=1), at + len(half)
-    return np.sort(ids, axis=1)
-
-
-def _linked(a: dict, b: dict, cap: int, same: bool, min_cosine: float) -> np.ndarray:
-    """Whether each row of block a links to each of block b and `cap` is the first filter that they share."""
-    close = a["unit"] @ b["unit"].T >= min_cosine
-    if same:
-        np.fill_diagonal(close, False)
-    if close.any():
-        earlier = np.unique(np.concatenate([x["caps"][x["caps"] < cap] for x in (a, b)]))
-        holds = [np.zeros((len(x["unit"]), len(earlier)), np.float32) for x in (a, b)]
-        for x, held in zip((a, b), holds):
-            row, col = np.nonzero(x["caps"] < cap)
-            held[row, np.searchsorted(earlier, x["caps"][row, col])] = 1
-        close &= holds[0] @ holds[1].T == 0
-    return close
+class CapCode:
+    """Filter directions for unit vectors of `dims` dimensions, and the least score that files a vector, found unless given."""
+
+    def __init__(self, dims: int, directions: int, min_cosine: float, least: int | None = None):
+        rng = np.random.default_rng(SEED)
+        halved = dims >= HALVED_FROM
+        ends = [0, dims - dims // 2, dims] if halved else [0, dims]
+        # In few dimensions more directions would only repeat each other.
+        self.directions = directions if halved else min(ROTATIONS * directions**2, 4 * 8 ** (dims - 1), 4096)
+        self.codes = []
+        for _ in range(ROTATIONS if halved else 1):
+            rotation, _ = np.linalg.qr(rng.normal(size=(dims, dims)))
+            parts = [rng.normal(size=(b - a, self.directions)) for a, b in zip(ends, ends[1:])]
+            self.codes.append([np.rint(SCALE * (rotation[:, a:b] @ (part / np.linalg.norm(part, axis=0)))) for a, b, part in zip(ends, ends[1:], parts)])
+        self.least = self._least_score(rng, dims, min_cosine) if least is None else least
+
+    @staticmethod
+    def scores(unit: np.ndarray, parts: list[np.ndarray]) -> list[np.ndarray]:
+        whole = np.rint(SCALE * unit)
+        return [(whole @ part).astype(np.int64) for part in parts]
+
+    def _least_score(self, rng: np.random.Generator, dims: int, min_cosine: float) -> int:
+        """The score that both vectors of nearly all pairs reach at some filter."""
+        x, y = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in rng.normal(size=(2, TRIALS, dims)))
+        if dims > 1:
+            y -= (x * y).sum(axis=1, keepdims=True) * x
+            y = min_cosine * x + np.sqrt(1 - min_cosine**2) * y / np.linalg.norm(y, axis=1, keepdims=True)
+        else:
+            y = x
+        best = np.zeros((len(self.codes), TRIALS), np.int64)
+        for i, parts in enumerate(self.codes):
+            for at in range(0, TRIALS, 500):
+                a = b = np.zeros((min(500, TRIALS - at), 1), np.int64)
+                for one, two in zip(self.scores(x[at:at + 500], parts), self.scores(y[at:at + 500], parts)):
+                    # The best filter that both reach is nearly always among the best of each half.
+                    most = min(32, self.directions)
+                    top = np.argpartition(-np.minimum(one, two), most - 1, axis=1)[:, :most]
+                    a, b = ((s[:, :, None] + np.take_along_axis(t, top, axis=1)[:, None]).reshape(len(s), -1) for s, t in ((a, one), (b, two)))
+                best[i, at:at + 500] = np.minimum(a, b).max(axis=1)
+        return int(np.quantile(best.max(axis=0), MISSED))
+
+    def exceeded(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(row, filter) of every filter that a unit vector reaches, sorted by both."""
+        found = [self._decoded(unit, parts) for parts in self.codes]
+        row = np.concatenate([row for row, _ in found])
+        cap = np.concatenate([cap + i * self.directions**2 for i, (_, cap) in enumerate(found)])
+        sort = np.lexsort((cap, row))
+        return row[sort], cap[sort]
+
+    def _decoded(self, unit: np.ndarray, parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        first, *rest = self.scores(unit, parts)
+        if not rest:
+            return np.nonzero(first >= self.least)
+        second, shift = rest[0], 4 * SCALE * SCALE
+        order = np.argsort(second, axis=1)
+        ranked = (np.take_along_axis(second, order, axis=1) + np.arange(len(unit))[:, None] * shift).ravel()
+        row, one = np.nonzero(first + second.max(axis=1, keepdims=True) >= self.least)
+        # For a direction of the first half, those of the second that are good enough end its row's ranking.
+        begin = np.searchsorted(ranked, self.least - first[row, one] + row * shift)
+        begin = np.maximum(begin, row * self.directions)
+        count = (row + 1) * self.directions - begin
+        at = np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
+        return np.repeat(row, count), np.repeat(one, count) * self.directions + order.ravel()[at]
+
+
+class CapCodes(dict):
+    """The code of each number of dimensions, built where it is first asked for."""
+
+    def __init__(self, directions: int, min_cosine: float, least: dict[int, int]):
+        super().__init__()
+        self.directions, self.min_cosine, self.least = directions, min_cosine, least
+
+    def __missing__(self, dims: int) -> CapCode:
+        self[dims] = CapCode(dims, self.directions, self.min_cosine, self.least[dims])
+        return self[dims]
+
+
+def _units(lists: pa.Array, dims: int) -> np.ndarray:
+    flat = lists.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, dims)
+    scaled = flat / np.abs(flat).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
+def _first_meetings(code: CapCode, unit: np.ndarray, cap: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Whether `cap` is the first filter that the vectors of each linked pair share, so that a pair counts once."""
+    rows, at = np.unique(np.concatenate([left, right]), return_inverse=True)
+    row, filters = code.exceeded(unit[rows])
+    earlier, column = np.unique(filters[filters < cap], return_inverse=True)
+    held = np.zeros((len(rows), len(earlier)), np.float32)
+    held[row[filters < cap], column] = 1
+    met = np.empty(len(left), bool)
+    a, b = at[:len(left)], at[len(left):]
+    for i in range(0, len(left), 1 << 14):
+        met[i:i + (1 << 14)] = np.einsum("ij,ij->i", held[a[i:i + (1 << 14)]], held[b[i:i + (1 << 14)]]) == 0
+    return met
 
 
 def cosine_groups(spark: SparkSession, vectors: DataFrame, min_cosine: float = 0.93) -> DataFrame:
     """Per row of `vectors` (vec_id, embedding, label): vec_id, n_links, component_id, kept.
 
-    Only vectors of equal label and length are compared. Those with a null label, and vectors that are
+    Only vectors of equal label, of any type, and equal length are compared. Those with a null label, and vectors that are
     null, empty or zero or hold null or non-finite components, link with nothing and are their own
-    component. Equal vectors are compared once and count as linked to each other.
+    component. Equal vectors are compared once and count as linked to each other. Other columns are ignored.
+    Of the pairs at `min_cosine` over 99 in 100 are found, of closer ones more; what is found is exact.
     """
     storage_root(spark)
     whole = F.coalesce(F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
                        & F.exists("embedding", lambda x: x != 0) & F.col("label").isNotNull(), F.lit(False))
-    rows = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("embedding")).withColumn(
+    # Single precision stays as it is, which halves what is shuffled.
+    kept = "array<float>" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
+    rows = vectors.select("vec_id", "label", F.col("embedding").cast(kept).alias("embedding")).withColumn(
         "node", F.when(whole, F.xxhash64("label", F.size("embedding"), "embedding")))
     distinct = (rows.where("node is not null").groupBy("node", "label", "embedding")
                 .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")).checkpoint())
-    directions = max(64, 1 << int(np.ceil(np.log2(max(distinct.count(), 1)) / 2)))
+    # A few filters for each vector, so that a filter holds few vectors that have nothing to do with each other.
+    directions = 1 << int(np.ceil(np.log2(max(distinct.count(), 4096)) / 2 - 1))
+    # One number for each length of vectors, of which there are few.
+    lengths_found = [row[0] for row in distinct.select(F.size("embedding")).distinct().collect()]
+    least = {dims: CapCode(dims, directions, min_cosine).least for dims in lengths_found}
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = CapCodes(directions, min_cosine, least)
         for batch in (b.slice(at, PLACED_ROWS) for b in batches for at in range(0, b.num_rows, PLACED_ROWS)):
             lengths = np.diff(batch.column("embedding").offsets.to_numpy())
-            for dims in np.unique(lengths):
+            for dims in np.unique(lengths).tolist():
                 part = batch.filter(pa.array(lengths == dims))
-                flat = part.column("embedding").flatten().to_numpy().reshape(-1, dims)
-                scaled = flat / np.abs(flat).max(axis=1, keepdims=True)
-                unit = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-                caps = exceeded_caps(unit, directions)
-                each = np.repeat(np.arange(len(unit)), caps.shape[1])
-                lists = [pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1]), pa.array(x.ravel())) for x in (unit, caps)]
-                yield pa.record_batch([part.column("node").take(pa.array(each)), part.column("label").cast(pa.int64()).take(pa.array(each)),
-                                       part.column("copies").take(pa.array(each)), pa.array(caps.ravel()),
-                                       *(x.take(pa.array(each)) for x in lists)], ["node", "label", "copies", "cap", "unit", "caps"])
-
-    def compare(group: pa.Table) -> pa.Table:
-        block = group["block"].to_numpy()
-        left, right, cap = group["left"][0].as_py(), group["right"][0].as_py(), group["cap"][0].as_py()
-        dims = len(group["unit"][0])
-        parts = []
-        for n in dict.fromkeys((left, right)):
-            own = group.filter(pa.array(block == n)).combine_chunks()
-            parts.append({"node": own["node"].to_numpy(), "copies": own["copies"].to_numpy(),
-                          "unit": own["unit"].combine_chunks().flatten().to_numpy().reshape(-1, dims),
-                          "caps": own["caps"].combine_chunks().flatten().to_numpy().reshape(own.num_rows, -1)})
-        a, b = parts[0], parts[-1]
-        close = _linked(a, b, cap, left == right, min_cosine)
-        i, j = np.nonzero(close)
-        near, far = spanning_links(a["node"][i], b["node"][j])
-        nodes, links = [a["node"]], [close @ b["copies"]]
-        if left != right:
-            nodes.append(b["node"])
-            links.append(a["copies"] @ close)
-        nodes, links = np.concatenate(nodes), np.concatenate(links)
-        nodes, links = nodes[links > 0], links[links > 0]
-        none = pa.nulls(len(nodes), pa.int64())
-        return pa.table({"node": np.concatenate([nodes, near]), "links": np.concatenate([links, np.zeros(len(near), np.int64)]),
-                         "other": pa.concat_arrays([none, pa.array(far, pa.int64())])})
-
-    capped = distinct.select("node", "label", "embedding", "copies").mapInArrow(
-        place, "node bigint, label bigint, copies bigint, cap bigint, unit array<double>, caps array<bigint>")
+                row, cap = codes[dims].exceeded(_units(part.column("embedding"), dims))
+                at = pa.array(row)
+                yield pa.record_batch([part.column("node").take(at), part.column("label").take(at), pa.array(np.full(len(row), dims)), pa.array(cap)],
+                                      ["node", "label", "dims", "cap"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links of all groups, which follow each other. The last group of a batch may go on in the next one."""
+        rest, codes = None, CapCodes(directions, min_cosine, least)
+        for batch in batches:
+            table = pa.Table.from_batches([batch] if rest is None else [*rest.to_batches(), batch])
+            groups = [table[name].to_numpy() for name in ("place", "left", "right")]
+            changes = np.flatnonzero(np.any([g[1:] != g[:-1] for g in groups], axis=0)) + 1
+            last = int(changes[-1]) if len(changes) else 0
+            rest = table.slice(last)
+            yield from linked(table.slice(0, last), changes[:-1], codes)
+        if rest is not None:
+            yield from linked(rest, np.zeros(0, int), codes)
+
+    def linked(table: pa.Table, changes: np.ndarray, codes: CapCodes) -> Iterator[pa.RecordBatch]:
+        if not table.num_rows:
+            return
+        table = table.combine_chunks()
+        node, copies, dims, caps, block, left, right = (table[n].to_numpy() for n in ("node", "copies", "dims", "cap", "block", "left", "right"))
+        ends = table["embedding"].combine_chunks()
+        nodes, links, near, far = [], [], [], []
+        for a, b in zip([0, *changes.tolist()], [*changes.tolist(), table.num_rows]):
+            unit = _units(ends[a:b], int(dims[a]))
+            one, two = np.flatnonzero(block[a:b] == left[a]), np.flatnonzero(block[a:b] == right[a])
+            i, j = np.nonzero(unit[one] @ unit[two].T >= min_cosine)
+            i, j = one[i], two[j]
+            if left[a] == right[a]:
+                i, j = i[i < j], j[i < j]
+            if not len(i):
+                continue
+            first = _first_meetings(codes[int(dims[a])], unit, caps[a], i, j)
+            i, j = i[first] + a, j[first] + a
+            nodes += [node[i], node[j]]
+            links += [copies[j], copies[i]]
+            for found, ids in zip((near, far), spanning_links(node[i], node[j])):
+                found.append(ids)
+        if nodes:
+            ids, at = np.unique(np.concatenate(nodes), return_inverse=True)
+            counted = np.zeros(len(ids), np.int64)
+            np.add.at(counted, at, np.concatenate(links))
+            near, far = np.concatenate(near), np.concatenate(far)
+            yield pa.record_batch([pa.array(np.concatenate([ids, near])), pa.array(np.concatenate([counted, np.zeros(len(near), np.int64)])),
+                                   pa.concat_arrays([pa.nulls(len(ids), pa.int64()), pa.array(far, pa.int64())])], ["node", "links", "other"])
+
+    label = vectors.schema["label"].dataType.simpleString()
+    capped = distinct.select("node", "label", "embedding").mapInArrow(place, f"node bigint, label {label}, dims bigint, cap bigint").checkpoint()
     keys = ["label", "dims", "cap"]
-    capped = capped.withColumn("dims", F.size("unit"))
-    sizes = capped.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1").withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS))
-    dealt = (capped.join(sizes, keys).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    shared = (capped.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1")
+              .select(*keys, F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks"), F.monotonically_increasing_id().alias("place")).checkpoint())
+    dealt = (capped.join(shared, keys).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
              .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .select("node", "copies", "unit", "caps", "block", *keys, F.least("block", "with").alias("left"), F.greatest("block", "with").alias("right")))
-    found = dealt.groupBy(*keys, "left", "right").applyInArrow(compare, "node bigint, links bigint, other bigint").checkpoint()
+             .select("node", "dims", "cap", "place", "block", F.least("block", "with").alias("left"), F.greatest("block", "with").alias("right"))
+             .join(distinct.select("node", "copies", "embedding"), "node"))
+    groups = ["place", "left", "right"]
+    found = dealt.repartition(*groups).sortWithinPartitions(*groups).mapInArrow(compare, "node bigint, links bigint, other bigint").checkpoint()
 
     component = connected_components(spark, found.where("other is not null").select("node", "other"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from stratum.llm.shuffles import shuffles_deleted_after_use
 from stratum.session import new_run_folder
+from stratum.sources.storage import remove
 from stratum.sources.tables import read_table
 
 ANCHOR_BYTES = 16
@@ -190,7 +191,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, length: int =
     Passages never cross documents and are judged on the texts as given. Null texts count as empty.
     Repeated ids are not smaller than each other. A document without an id counts as the last.
     Texts are stored once, bucketed by a hash of their content, and so are their results: later steps
-    join either without another shuffle of texts. The first table is dropped when the second is stored.
+    join either without another shuffle of texts. The first are removed when the second are stored.
     """
     if length <= ANCHOR_BYTES:
         raise ValueError(f"passages need more than {ANCHOR_BYTES} bytes")
@@ -200,9 +201,17 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, length: int =
     short, long = rows.where(size < length), rows.where(size >= length).withColumn("node", F.xxhash64("text"))
     buckets, last = int(spark.conf.get("spark.sql.shuffle.partitions")), F.lit((1 << 63) - 1)
     distinct = long.groupBy("node").agg(F.coalesce(F.min("doc_id"), last).alias("owner"), F.first("text").alias("text"))
-    with shuffles_deleted_after_use(spark):
-        distinct.write.bucketBy(buckets, "node").saveAsTable(table)
-    texts = spark.table(table)
+    folder = new_run_folder(spark, "passages")
+
+    def stored(step: DataFrame, name: str) -> DataFrame:
+        """The step's rows, bucketed by node; only the catalog's entry is dropped, the files stay in the run's folder."""
+        with shuffles_deleted_after_use(spark):
+            step.write.option("path", f"{folder}/{name}").bucketBy(buckets, "node").saveAsTable(f"{table}_{name}")
+        rows = spark.table(f"{table}_{name}")
+        spark.sql(f"DROP TABLE {table}_{name}")
+        return rows
+
+    texts = stored(distinct, "texts")
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -276,16 +285,6 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, length: int =
                                   ["node", "n_removed", "n_spans", "kept"])
 
     meeting = texts.select("node", "text").mapInArrow(anchors, "anchor bigint, node bigint, sides bigint").repartition("anchor").sortWithinPartitions("anchor")
-    folder = new_run_folder(spark, "passages")
-
-    def stored(step: DataFrame, name: str) -> DataFrame:
-        """The step's rows, bucketed by node; only the catalog's entry is dropped, the files stay in the run's folder."""
-        with shuffles_deleted_after_use(spark):
-            step.write.option("path", f"{folder}/{name}").bucketBy(buckets, "node").saveAsTable(f"{table}_{name}")
-        rows = spark.table(f"{table}_{name}")
-        spark.sql(f"DROP TABLE {table}_{name}")
-        return rows
-
     wanted = stored(meeting.mapInArrow(shared, "anchor bigint, node bigint").groupBy("node").agg(F.collect_list("anchor").alias("anchors")), "anchors")
     pieces = texts.join(wanted, "node").select("node", "owner", "text", "anchors").mapInArrow(
         cut, "anchor bigint, node bigint, owner bigint, start bigint, piece binary")
@@ -295,7 +294,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, length: int =
         strip, "node bigint, n_removed bigint, n_spans bigint, kept binary")
     texts.select("node", "owner").write.parquet(f"{folder}/owners")
     kept = stored(stripped, "stripped")
-    spark.sql(f"DROP TABLE {table}")
+    remove(spark, f"{folder}/texts")
 
     # Copies are told by their ids alone, so a text with very many copies meets its result once.
     told = long.select("doc_id", "n_bytes", "node").join(spark.read.parquet(f"{folder}/owners"), "node")

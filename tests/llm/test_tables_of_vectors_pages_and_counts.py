@@ -9,7 +9,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from stratum.llm.cap_filters import cosine_groups, exceeded_caps
+from stratum.llm.cap_filters import CapCode, cosine_groups
 from stratum.llm.token_counts import commit_changes, deletes, inserts, revisions, token_totals
 from stratum.llm.url_filter import PATTERN_RULES, SITE_RULES, judge
 from stratum.llm.web_archive import assemble_captures, read_records, write_archives
@@ -32,10 +32,11 @@ def test_close_vectors_are_found_and_counted(spark):
 @pytest.mark.parametrize("directions", [64, 1024, 2048])
 def test_close_pairs_share_a_filter_however_many_there_are(directions):
     rng = np.random.default_rng(5)
-    one, other = (np.linalg.qr(rng.normal(size=(1000, 64, 2)))[0][..., i] for i in (0, 1))
+    one, other = np.moveaxis(np.linalg.qr(rng.normal(size=(1000, 64, 2)))[0], -1, 0)
     near = 0.93 * one + np.sqrt(1 - 0.93**2) * other
-    pairs = zip(exceeded_caps(one, directions), exceeded_caps(near, directions))
-    assert np.mean([len(np.intersect1d(a, b)) > 0 for a, b in pairs]) > 0.99
+    code = CapCode(64, directions, 0.93)
+    filed = [set(zip(*(v.tolist() for v in code.exceeded(vectors)))) for vectors in (one, near)]
+    assert len({row for row, _ in filed[0] & filed[1]}) > 990
 
 
 def test_the_longest_site_rule_decides(spark):
