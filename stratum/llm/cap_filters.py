@@ -31,6 +31,8 @@ ROTATIONS = 16
 PLACED_ROWS = 1024
 #: Vectors compared at once. Larger groups are dealt out as pairs of blocks.
 BLOCK_ROWS = 2048
+#: Groups with more links look for earlier meetings on their own, by a matrix product.
+MANY_PAIRS = 1 << 14
 #: Scores are whole numbers of this scale, so that they don't depend on the order of summation.
 SCALE = 1 << 19
 SEED = 20
@@ -119,18 +121,38 @@ def _units(lists: pa.Array, dims: int) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _first_meetings(code: CapCode, unit: np.ndarray, cap: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Whether `cap` is the first filter that the vectors of each linked pair share, so that a pair counts once."""
-    rows, at = np.unique(np.concatenate([left, right]), return_inverse=True)
-    row, filters = code.exceeded(unit[rows])
+def _meet_first_in_group(code: CapCode, unit: np.ndarray, cap: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Whether `cap` is the first filter that each pair of one group's vectors shares. For groups with many pairs."""
+    row, filters = code.exceeded(unit)
     earlier, column = np.unique(filters[filters < cap], return_inverse=True)
-    held = np.zeros((len(rows), len(earlier)), np.float32)
+    held = np.zeros((len(unit), len(earlier)), np.float32)
     held[row[filters < cap], column] = 1
-    met = np.empty(len(left), bool)
-    a, b = at[:len(left)], at[len(left):]
-    for i in range(0, len(left), 1 << 14):
-        met[i:i + (1 << 14)] = np.einsum("ij,ij->i", held[a[i:i + (1 << 14)]], held[b[i:i + (1 << 14)]]) == 0
-    return met
+    return (held @ held.T == 0)[left, right]
+
+
+def _first_shared(code: CapCode, unit: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The first filter that the vectors of each pair share."""
+    row, cap = code.exceeded(unit)
+    key, starts = row << 44 | cap, np.searchsorted(row, np.arange(len(unit) + 1))
+    count = np.diff(starts)[left]
+    pair = np.repeat(np.arange(len(left)), count)
+    cap = cap[np.repeat(starts[left] - np.cumsum(count) + count, count) + np.arange(len(pair))]
+    wanted = right[pair] << 44 | cap
+    shared = key[np.minimum(np.searchsorted(key, wanted), len(key) - 1)] == wanted
+    first = np.full(len(left), -1)
+    pairs, at = np.unique(pair[shared], return_index=True)
+    first[pairs] = cap[shared][at]
+    return first
+
+
+def _counted(node: np.ndarray, copies: np.ndarray, i: np.ndarray, j: np.ndarray) -> pa.RecordBatch:
+    """Links per node over the pairs of rows (i, j), and links that join the same nodes as the pairs."""
+    ids, at = np.unique(np.concatenate([node[i], node[j]]), return_inverse=True)
+    links = np.zeros(len(ids), np.int64)
+    np.add.at(links, at, np.concatenate([copies[j], copies[i]]))
+    near, far = spanning_links(node[i], node[j])
+    return pa.record_batch([pa.array(np.concatenate([ids, near])), pa.array(np.concatenate([links, np.zeros(len(near), np.int64)])),
+                            pa.concat_arrays([pa.nulls(len(ids), pa.int64()), pa.array(far, pa.int64())])], ["node", "links", "other"])
 
 
 def cosine_groups(spark: SparkSession, vectors: DataFrame, min_cosine: float = 0.93) -> DataFrame:
@@ -185,30 +207,30 @@ def cosine_groups(spark: SparkSession, vectors: DataFrame, min_cosine: float = 0
             return
         table = table.combine_chunks()
         node, copies, dims, caps, block, left, right = (table[n].to_numpy() for n in ("node", "copies", "dims", "cap", "block", "left", "right"))
-        ends = table["embedding"].combine_chunks()
-        nodes, links, near, far = [], [], [], []
+        vectors = table["embedding"].combine_chunks()
+        lefts, rights = [], []
         for a, b in zip([0, *changes.tolist()], [*changes.tolist(), table.num_rows]):
-            unit = _units(ends[a:b], int(dims[a]))
+            unit = _units(vectors[a:b], int(dims[a]))
             one, two = np.flatnonzero(block[a:b] == left[a]), np.flatnonzero(block[a:b] == right[a])
             i, j = np.nonzero(unit[one] @ unit[two].T >= min_cosine)
             i, j = one[i], two[j]
             if left[a] == right[a]:
                 i, j = i[i < j], j[i < j]
-            if not len(i):
-                continue
-            first = _first_meetings(codes[int(dims[a])], unit, caps[a], i, j)
-            i, j = i[first] + a, j[first] + a
-            nodes += [node[i], node[j]]
-            links += [copies[j], copies[i]]
-            for found, ids in zip((near, far), spanning_links(node[i], node[j])):
-                found.append(ids)
-        if nodes:
-            ids, at = np.unique(np.concatenate(nodes), return_inverse=True)
-            counted = np.zeros(len(ids), np.int64)
-            np.add.at(counted, at, np.concatenate(links))
-            near, far = np.concatenate(near), np.concatenate(far)
-            yield pa.record_batch([pa.array(np.concatenate([ids, near])), pa.array(np.concatenate([counted, np.zeros(len(near), np.int64)])),
-                                   pa.concat_arrays([pa.nulls(len(ids), pa.int64()), pa.array(far, pa.int64())])], ["node", "links", "other"])
+            if len(i) > MANY_PAIRS:
+                first = _meet_first_in_group(codes[int(dims[a])], unit, caps[a], i, j)
+                yield _counted(node, copies, i[first] + a, j[first] + a)
+            elif len(i):
+                lefts.append(i + a)
+                rights.append(j + a)
+        if lefts:
+            # A pair counts in the first group where it meets. Few vectors have partners, so only theirs are placed again.
+            i, j = np.concatenate(lefts), np.concatenate(rights)
+            for length in np.unique(dims[i]).tolist():
+                for part in np.array_split(np.flatnonzero(dims[i] == length), 1 + len(i) // (4 * MANY_PAIRS)):
+                    nodes, row, at = np.unique(node[np.concatenate([i[part], j[part]])], return_index=True, return_inverse=True)
+                    unit = _units(vectors.take(pa.array(np.concatenate([i[part], j[part]])[row])), length)
+                    first = _first_shared(codes[length], unit, at[:len(part)], at[len(part):]) == caps[i[part]]
+                    yield _counted(node, copies, i[part][first], j[part][first])
 
     label = vectors.schema["label"].dataType.simpleString()
     capped = distinct.select("node", "label", "embedding").mapInArrow(place, f"node bigint, label {label}, dims bigint, cap bigint").checkpoint()

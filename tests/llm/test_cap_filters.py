@@ -26,6 +26,7 @@ def test_links_are_counted_once_across_blocks(spark, monkeypatch, dims):
     from stratum.llm import cap_filters
 
     monkeypatch.setattr(cap_filters, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(cap_filters, "MANY_PAIRS", 60)
     rng = np.random.default_rng(dims)
     centres = rng.normal(size=(12, dims))
     vectors = np.concatenate([centres[0] + 0.02 * rng.normal(size=(90, dims)), *(c + 0.1 * rng.normal(size=(5, dims)) for c in centres)])
