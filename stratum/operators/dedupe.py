@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from stratum.functions.parse import text
 
@@ -21,14 +22,17 @@ _ROW = "__row"
 _SOLO = "__solo"
 
 
-def _keep_one(df: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Per group, the row with the greatest `order` tuple, then greatest remaining columns as text."""
-    rest = [c for c in df.columns if c not in group]
-    ranked = [o.alias(f"__o{i}") for i, o in enumerate(order)]
-    tiebreak = [text(c).alias(f"__t{i}") for i, c in enumerate(rest)]
-    row = F.struct(*ranked, *tiebreak, F.struct(*[F.col(c) for c in rest]).alias("__v"))
-    out = df.groupBy(*group).agg(F.max(row).alias(_ROW))
-    return out.select(*group, *[F.col(f"{_ROW}.__v.{c}").alias(c) for c in rest]).select(*df.columns)
+def _keep_one(df: DataFrame, group: Sequence[str], order: Sequence[str], as_text: bool) -> DataFrame:
+    """Per group, the row with the greatest `order` columns, then the greatest other ones.
+
+    Each column is carried once and serves both as value and for comparison. Only one that has to be
+    compared as text, but isn't text, comes along in both forms.
+    """
+    rest = [c for c in order if c not in group] + [c for c in df.columns if c not in group and c not in order]
+    texts = [c for c in rest if as_text and c in order and not isinstance(df.schema[c].dataType, StringType)]
+    fields = [text(c).alias(f"__text_{c}") if c in texts else F.col(c) for c in rest]
+    out = df.groupBy(*group).agg(F.max(F.struct(*fields, *texts)).alias(_ROW))
+    return out.select(*[F.col(c) if c in group else F.col(_ROW)[c].alias(c) for c in df.columns])
 
 
 def any_null(columns: Sequence[str]) -> Column:
@@ -47,10 +51,10 @@ def greatest_per_key(df: DataFrame, keys: Sequence[str], payload: Sequence[str])
     """
     solo = F.when(any_null(keys), F.monotonically_increasing_id())
     marked = df.withColumn(_SOLO, solo)
-    best = _keep_one(marked, list(keys) + [_SOLO], [text(c) for c in payload])
+    best = _keep_one(marked, list(keys) + [_SOLO], list(payload), as_text=True)
     return best.drop(_SOLO)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], sequence: Sequence[str]) -> DataFrame:
     """One row per key: the greatest by the `sequence` columns (e.g. arrival time, then file)."""
-    return _keep_one(df, list(keys), [F.col(c) for c in sequence])
+    return _keep_one(df, list(keys), list(sequence), as_text=False)
