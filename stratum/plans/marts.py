@@ -48,7 +48,7 @@ def _published(spark: SparkSession, candidate: DataFrame, asset: str) -> DataFra
     work = new_run_folder(spark, asset)
     outcome = publish_gated(candidate, MART_CHECKS[asset], asset, f"{work}/{asset}", work, f"{work}/run_log")
     outcome.gate.raise_if_blocked()
-    return spark.read.parquet(f"{work}/{asset}")
+    return read_newest(spark, f"{work}/{asset}")
 
 
 def daily_orders_mart(spark: SparkSession, data_dir: str) -> DataFrame:
