@@ -26,7 +26,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -179,6 +179,23 @@ def run_summary(results: DataFrame, asset: str, run_ts: Column | None = None) ->
     )
 
 
+def outcome_trend(run_log: DataFrame) -> DataFrame:
+    """Each check's outcome in the last two logged runs of its asset: whether it broke, was repaired, or stayed as it was.
+
+    Checks that only one of the two runs has are left out, as are assets that ran once.
+    """
+    newest = Window.partitionBy("asset").orderBy(F.desc("run_ts"))
+    checks = "array<struct<check_id string, severity string, unexpected_count bigint, success boolean>>"
+    told = (run_log.withColumn("age", F.row_number().over(newest)).where("age <= 2")
+            .select("asset", "age", F.inline(F.from_json("payload", checks))))
+    after = told.where("age = 1").select("asset", "check_id", "severity", F.col("success").alias("success_after"), F.col("unexpected_count").alias("unexpected_after"))
+    before = told.where("age = 2").select("asset", "check_id", F.col("success").alias("success_before"), F.col("unexpected_count").alias("unexpected_before"))
+    change = (F.when(F.col("success_before") & ~F.col("success_after"), "broken").when(~F.col("success_before") & F.col("success_after"), "repaired")
+              .when(F.col("success_after"), "passing").otherwise("failing"))
+    return after.join(before, ["asset", "check_id"]).select(
+        "asset", "check_id", "severity", "success_before", "success_after", "unexpected_before", "unexpected_after", change.alias("change"))
+
+
 @dataclass(frozen=True)
 class GateOutcome:
     """Outcome of one gate run: the check rows and the verdict."""

@@ -10,6 +10,7 @@ is the typed current-state table.
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from stratum.operators.change_log import read_latest
 from stratum.operators.current_state import ARRIVAL, SOURCE_FILE, fact_candidates, rejected, typed_rows_by_window, unrecovered
 from stratum.operators.quarantine import REASON, tag_hard_rules
+from stratum.operators.upsert import read_if_exists
 from stratum.retail import (
     FACT_ORDER_ITEMS,
     FACT_ORDER_PAYMENTS,
@@ -87,6 +89,22 @@ def fact_quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def fact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every key that a landing file inserted or altered in the typed tables, with the altered columns.
+
+    The typed streams tell changes as they apply each batch, so later jobs can follow a table without comparing copies of it.
+    """
+    use_utc(spark)
+    parts = []
+    for spec in FACTS:
+        tables = FactTables(new_run_folder(spark, f"{spec.name}_changes"))
+        drain_fact_stream(stream_table(spark, data_dir, RAW_TABLES[spec.label]), spec, tables, tell_changes=True)
+        if (told := read_if_exists(spark, tables.changes)) is not None:
+            parts.append(told.select(F.lit(spec.label).alias("feed"), "key_values", "source_file", "change", "changed_columns"))
+    none = spark.createDataFrame([], "feed string, key_values array<string>, source_file string, change string, changed_columns array<string>")
+    return reduce(DataFrame.unionByName, parts, none)
+
+
 def windowed_stream_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed table size of each feed after each landing window, applying windows in order.
 

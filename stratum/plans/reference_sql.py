@@ -110,6 +110,19 @@ def labelled_fact_sql(spec: TableSpec, raw_table: str) -> str:
         SELECT {cols}, _source_file, _ingestion_ts FROM {raw_table} WHERE NOT ({_keys_present(spec)})))"""
 
 
+def change_feed_sql(feed: str, spec: TableSpec, raw_table: str) -> str:
+    """Passing candidates that differ from the one before, per key in order of arrival."""
+    ordered = f"OVER (PARTITION BY {', '.join(spec.keys)} ORDER BY _ingestion_ts, _source_file)"
+    before = ", ".join(f"lag({c}) {ordered} AS before_{c}" for c in spec.columns)
+    altered = ", ".join(f"CASE WHEN {c} IS DISTINCT FROM before_{c} THEN '{c}' END" for c in spec.columns)
+    return f"""
+    SELECT '{feed}' AS feed, [{', '.join(f'CAST({k} AS VARCHAR)' for k in spec.keys)}] AS key_values, _source_file AS source_file,
+           CASE WHEN place = 1 THEN 'insert' ELSE 'update' END AS change, CASE WHEN place > 1 THEN altered END AS changed_columns
+    FROM (SELECT *, list_filter([{altered}], lambda x: x IS NOT NULL) AS altered
+          FROM (SELECT *, row_number() {ordered} AS place, {before} FROM ({labelled_fact_sql(spec, raw_table)}) WHERE reason IS NULL))
+    WHERE place = 1 OR len(altered) > 0"""
+
+
 def typed_fact_sql(spec: TableSpec, raw_table: str, lineage: bool = False) -> str:
     """The current-state table: each key's passing candidate from its latest file."""
     extra = ", _source_file, _ingestion_ts" if lineage else ""
@@ -451,7 +464,10 @@ GATED_MART_PUBLISH_SQL = f"""
       SELECT 'delivery_performance', {INPUTS_PASS_SQL},
              ({INPUTS_PASS_SQL}) AND NOT {blocked_sql(GATES['delivery_performance'])})"""
 
+FACT_CHANGE_FEED_SQL = " UNION ALL ".join(change_feed_sql(*table) for table in FEED_TABLES)
+
 ORACLES = {
+    "fact_change_feed": FACT_CHANGE_FEED_SQL,
     "orders_silver_stream": TYPED_ORDERS_SQL,
     "order_items_silver_stream": TYPED_ORDER_ITEMS_SQL,
     "order_payments_silver_stream": TYPED_ORDER_PAYMENTS_SQL,

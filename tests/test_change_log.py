@@ -60,3 +60,27 @@ def test_a_mart_that_is_not_published_keeps_its_contents(spark, scratch):
     publish = lambda rows, inputs: publish_gated(spark.range(rows), checks, "m", f"{scratch}/m", f"{scratch}/work", f"{scratch}/log", inputs_pass=inputs)
     assert publish(3, True).published and not publish(1, True).published and not publish(9, False).published
     assert read_newest(spark, f"{scratch}/m").count() == 3
+
+
+def test_changes_are_told_once_however_files_are_spread(spark, scratch):
+    """Made-up orders over four files, applied in one, two or four batches; the last batch comes twice."""
+    import datetime as dt
+
+    from stratum.retail import FACT_ORDERS
+    from stratum.streaming.silver import FactBatchWriter, FactTables
+
+    def order(key, status, day):
+        return (key, "c", status, "2024-01-01 10:00:00", None, None, None, None, f"f{day}", dt.datetime(2024, 1, day))
+
+    files = [[order("a", "created", 1), order("b", "created", 1)], [order("a", "created", 2), order(None, "created", 2)],
+             [order("a", "shipped", 3), order("c", "created", 3)], [order("a", "created", 4), order("b", "canceled", 4)]]
+    told = []
+    for at, spread in enumerate(([files[0] + files[1] + files[2] + files[3]], [files[0] + files[1], files[2] + files[3]], files)):
+        tables = FactTables(f"{scratch}/{at}")
+        writer = FactBatchWriter(FACT_ORDERS, tables, tell_changes=True)
+        for number, rows in [*enumerate(spread), (len(spread) - 1, spread[-1])]:
+            writer(spark.createDataFrame(rows, FACT_ORDERS.raw_ddl + ", _source_file string, _ingestion_ts timestamp"), number)
+        told.append(sorted((r.key_values[0], r.source_file, r.change, r.changed_columns or []) for r in spark.read.parquet(tables.changes).collect()))
+    assert told[0] == told[1] == told[2] == [
+        ("a", "f1", "insert", []), ("a", "f3", "update", ["order_status"]), ("a", "f4", "update", ["order_status"]),
+        ("b", "f1", "insert", []), ("b", "f4", "update", ["order_status"]), ("c", "f3", "insert", [])]

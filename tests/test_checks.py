@@ -90,3 +90,16 @@ def test_row_level_checks_share_one_scan(spark, scratch):
 def test_unknown_check_types_are_rejected():
     with pytest.raises(ValueError):
         Check("x", "looks_fine", ("a",))
+
+
+def test_trend_compares_the_last_two_runs_of_the_log(spark, scratch):
+    from stratum.operators.checks import outcome_trend, run_gate
+
+    checks = [Check("k_known", "not_null", ("k",)), Check("v_small", "between", ("v",), max_value=5, severity="critical"),
+              Check("k_once", "unique", ("k",)), Check("some", "row_count", min_value=1)]
+    nights = [[("a", 1)], [(None, 9), ("a", 1), ("a", 2)], [("a", 9), ("b", 7), ("a", 1)]]
+    for rows in nights:
+        run_gate(spark.createDataFrame(rows, "k string, v int"), checks, "t", f"{scratch}/r", f"{scratch}/log")
+    run_gate(spark.range(1).selectExpr("'a' k", "1 v"), checks, "ran_once", f"{scratch}/r", f"{scratch}/log")
+    told = {r.check_id: (r.unexpected_before, r.unexpected_after, r.change) for r in outcome_trend(spark.read.parquet(f"{scratch}/log")).collect()}
+    assert told == {"k_known": (1, 0, "repaired"), "v_small": (1, 2, "failing"), "k_once": (2, 2, "failing"), "some": (0, 0, "passing")}
