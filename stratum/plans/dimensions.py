@@ -1,6 +1,6 @@
 """Typed dimensions from full snapshots (type 1: no history, no deletes).
 
-A load replaces the raw copy of the snapshot (stamped with load time and
+A load stores the snapshot as the newest raw copy (stamped with load time and
 source file), labels rows with the hard rules, writes the rejects to
 quarantine under the snapshot's id (so a rerun of the same snapshot
 replaces rather than repeats them), upserts the rest by key and gates the
@@ -34,6 +34,7 @@ from stratum.retail import (
 from stratum.session import new_run_folder, use_utc
 from stratum.sources.storage import remove
 from stratum.sources.tables import read_snapshot, read_table, table_path
+from stratum.sources.versions import read_newest, write_version
 from stratum.spec import TableSpec
 
 SNAPSHOT_ID = "_snapshot_id"
@@ -93,11 +94,10 @@ def load_dimension(spark: SparkSession, data_dir: str, spec: TableSpec, tables:
         latest = loaded.agg(F.max(F.struct(SNAPSHOT_TS, SNAPSHOT_ID)).alias("s")).select("s.*").first()
         taken_at = latest[SNAPSHOT_TS] if latest[SNAPSHOT_ID] == sid else None
     taken = F.lit(taken_at) if taken_at else F.current_timestamp()
-    read_snapshot(spark, data_dir, raw_name).write.mode("overwrite").parquet(tables.raw)
+    write_version(read_snapshot(spark, data_dir, raw_name), tables.raw)
 
     stage = f"{tables.staging}/{SNAPSHOT_ID}={sid}"
-    labelled = dimension_candidates(spark.read.parquet(tables.raw), spec).withColumn(PROCESSED_AT,
-                                                                                     F.current_timestamp())
+    labelled = dimension_candidates(read_newest(spark, tables.raw), spec).withColumn(PROCESSED_AT, F.current_timestamp())
     labelled.write.mode("overwrite").parquet(stage)
     staged = spark.read.parquet(stage)
 
@@ -115,7 +115,7 @@ def typed_dimension(spark: SparkSession, spec: TableSpec, tables: DimensionTable
     """The typed table in contract columns; empty if no valid row was ever loaded."""
     df = read_if_exists(spark, tables.typed)
     if df is None:
-        df = passing(dimension_candidates(spark.read.parquet(tables.raw).limit(0), spec))
+        df = passing(dimension_candidates(read_newest(spark, tables.raw).limit(0), spec))
     return df.select(*spec.columns)
 
 

@@ -1,7 +1,8 @@
 """Gates: validate each typed table against its contract and log every run.
 
 A gate job returns one row per check. It also appends one row to the run
-log; a critical failure is what blocks the assets downstream of it (see
+log, which is the caller's if one is named: gates that are started one by one can share
+it. A critical failure is what blocks the assets downstream of it (see
 `gated_marts`), while warnings are logged and never block.
 """
 
@@ -38,75 +39,75 @@ from stratum.spec import Check, TableSpec
 RUN_LOG_OUTPUT = ("asset", "overall_success", "n_critical_failed", "n_warning_failed", "blocked", "payload")
 
 
-def _gate(spark: SparkSession, table: DataFrame, checks, asset: str) -> DataFrame:
+def _gate(spark: SparkSession, table: DataFrame, checks, asset: str, run_log: str | None) -> DataFrame:
     use_utc(spark)
     work = new_run_folder(spark, f"gate_{asset}")
-    return run_gate(table, checks, asset, f"{work}/results", f"{work}/run_log").results.select(*RESULT_COLUMNS)
+    return run_gate(table, checks, asset, f"{work}/results", run_log or f"{work}/run_log").results.select(*RESULT_COLUMNS)
 
 
-def _gate_fact(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    return _gate(spark, typed_fact(spark, data_dir, spec), spec.checks, spec.name)
+def _gate_fact(spark: SparkSession, data_dir: str, spec: TableSpec, run_log: str | None) -> DataFrame:
+    return _gate(spark, typed_fact(spark, data_dir, spec), spec.checks, spec.name, run_log)
 
 
-def _gate_dimension(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    return _gate(spark, typed_dimension(spark, data_dir, spec), spec.checks, spec.name)
+def _gate_dimension(spark: SparkSession, data_dir: str, spec: TableSpec, run_log: str | None) -> DataFrame:
+    return _gate(spark, typed_dimension(spark, data_dir, spec), spec.checks, spec.name, run_log)
 
 
-def gate_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def gate_fact_orders(spark: SparkSession, data_dir: str, run_log: str | None = None) -> DataFrame:
     """Checks of the typed orders table."""
-    return _gate_fact(spark, data_dir, FACT_ORDERS)
+    return _gate_fact(spark, data_dir, FACT_ORDERS, run_log)
 
 
-def gate_fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def gate_fact_order_items(spark: SparkSession, data_dir: str, run_log: str | None = None) -> DataFrame:
     """Checks of the typed order lines table."""
-    return _gate_fact(spark, data_dir, FACT_ORDER_ITEMS)
+    return _gate_fact(spark, data_dir, FACT_ORDER_ITEMS, run_log)
 
 
-def gate_fact_order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def gate_fact_order_payments(spark: SparkSession, data_dir: str, run_log: str | None = None) -> DataFrame:
     """Checks of the typed payments table."""
-    return _gate_fact(spark, data_dir, FACT_ORDER_PAYMENTS)
+    return _gate_fact(spark, data_dir, FACT_ORDER_PAYMENTS, run_log)
 
 
-def gate_fact_order_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def gate_fact_order_reviews(spark: SparkSession, data_dir: str, run_log: str | None = None) -> DataFrame:
     """Checks of the typed reviews table."""
-    return _gate_fact(spark, data_dir, FACT_ORDER_REVIEWS)
+    return _gate_fact(spark, data_dir, FACT_ORDER_REVIEWS, run_log)
 
 
-def gate_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def gate_dim_customer(spark: SparkSession, data_dir: str, run_log: str | None = None) -> DataFrame:
     """Checks of the customer dimension."""
-    return _gate_dimension(spark, data_dir, DIM_CUSTOMER)
+    return _gate_dimension(spark, data_dir, DIM_CUSTOMER, run_log)
 
 
-def gate_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def gate_dim_product(spark: SparkSession, data_dir: str, run_log: str | None = None) -> DataFrame:
     """Checks of the product dimension."""
-    return _gate_dimension(spark, data_dir, DIM_PRODUCT)
+    return _gate_dimension(spark, data_dir, DIM_PRODUCT, run_log)
 
 
-def gate_dim_seller(spark: SparkSession, data_dir: str) -> DataFrame:
+def gate_dim_seller(spark: SparkSession, data_dir: str, run_log: str | None = None) -> DataFrame:
     """Checks of the seller dimension."""
-    return _gate_dimension(spark, data_dir, DIM_SELLER)
+    return _gate_dimension(spark, data_dir, DIM_SELLER, run_log)
 
 
-def gate_dim_geolocation(spark: SparkSession, data_dir: str) -> DataFrame:
+def gate_dim_geolocation(spark: SparkSession, data_dir: str, run_log: str | None = None) -> DataFrame:
     """Checks of the geolocation dimension."""
-    return _gate_dimension(spark, data_dir, DIM_GEOLOCATION)
+    return _gate_dimension(spark, data_dir, DIM_GEOLOCATION, run_log)
 
 
-def gate_dim_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def gate_dim_category(spark: SparkSession, data_dir: str, run_log: str | None = None) -> DataFrame:
     """Checks of the category dimension."""
-    return _gate_dimension(spark, data_dir, DIM_CATEGORY)
+    return _gate_dimension(spark, data_dir, DIM_CATEGORY, run_log)
 
 
-def gate_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def gate_daily_orders(spark: SparkSession, data_dir: str, run_log: str | None = None) -> DataFrame:
     """Checks of the daily orders mart candidate."""
     return _gate(spark, marts.daily_orders(typed_fact(spark, data_dir, FACT_ORDERS)), MART_CHECKS["daily_orders"],
-                 "daily_orders")
+                 "daily_orders", run_log)
 
 
-def gate_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def gate_delivery_performance(spark: SparkSession, data_dir: str, run_log: str | None = None) -> DataFrame:
     """Checks of the weekly delivery mart candidate."""
     return _gate(spark, marts.delivery_performance(typed_fact(spark, data_dir, FACT_ORDERS)),
-                 MART_CHECKS["delivery_performance"], "delivery_performance")
+                 MART_CHECKS["delivery_performance"], "delivery_performance", run_log)
 
 
 # The gates whose critical failures keep the marts from being built.
@@ -132,19 +133,24 @@ def gated_marts(spark: SparkSession, orders: DataFrame, gates: dict[str, GateOut
     }
 
 
+def _typed_tables(spark: SparkSession, data_dir: str, work: str) -> dict[str, tuple[TableSpec, DataFrame]]:
+    """The nine typed tables by name, each written once for all that its checks and marts take from it."""
+    tables = {}
+    for specs, build in ((FACTS, typed_fact), (DIMENSIONS, typed_dimension)):
+        for spec in specs:
+            build(spark, data_dir, spec).write.parquet(f"{work}/typed/{spec.name}")
+            tables[spec.name] = spec, spark.read.parquet(f"{work}/typed/{spec.name}")
+    return tables
+
+
 def gate_everything(spark: SparkSession, data_dir: str) -> GatedRun:
     """Gate the nine typed tables, then build and gate the marts when the inputs pass."""
     use_utc(spark)
     work = new_run_folder(spark, "gated_run")
     run_log = f"{work}/run_log"
-    gates: dict[str, GateOutcome] = {}
-    for spec in FACTS:
-        gates[spec.name] = run_gate(typed_fact(spark, data_dir, spec), spec.checks, spec.name,
-                                    f"{work}/gates/{spec.name}", run_log)
-    for spec in DIMENSIONS:
-        gates[spec.name] = run_gate(typed_dimension(spark, data_dir, spec), spec.checks, spec.name,
-                                    f"{work}/gates/{spec.name}", run_log)
-    published = gated_marts(spark, typed_fact(spark, data_dir, FACT_ORDERS), gates, work, run_log)
+    typed = _typed_tables(spark, data_dir, work)
+    gates = {name: run_gate(table, spec.checks, name, f"{work}/gates/{name}", run_log) for name, (spec, table) in typed.items()}
+    published = gated_marts(spark, typed[FACT_ORDERS.name][1], gates, work, run_log)
     return GatedRun(gates, published, run_log)
 
 
@@ -164,10 +170,9 @@ def gated_mart_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def _gated_tables(spark: SparkSession, data_dir: str) -> list[tuple[str, DataFrame, tuple[Check, ...], tuple[str, ...]]]:
     """Name, rows, checks and natural key of the nine typed tables and both mart candidates."""
     use_utc(spark)
-    typed = [(s.name, typed_fact(spark, data_dir, s), s.checks, s.keys) for s in FACTS]
-    typed += [(s.name, typed_dimension(spark, data_dir, s), s.checks, s.keys) for s in DIMENSIONS]
-    orders = typed_fact(spark, data_dir, FACT_ORDERS)
-    return typed + [
+    typed = _typed_tables(spark, data_dir, new_run_folder(spark, "gated_tables"))
+    orders = typed[FACT_ORDERS.name][1]
+    return [(name, table, spec.checks, spec.keys) for name, (spec, table) in typed.items()] + [
         ("daily_orders", marts.daily_orders(orders), MART_CHECKS["daily_orders"], ("order_date", "order_status")),
         ("delivery_performance", marts.delivery_performance(orders), MART_CHECKS["delivery_performance"], ("week_start",)),
     ]

@@ -103,3 +103,13 @@ def test_trend_compares_the_last_two_runs_of_the_log(spark, scratch):
     run_gate(spark.range(1).selectExpr("'a' k", "1 v"), checks, "ran_once", f"{scratch}/r", f"{scratch}/log")
     told = {r.check_id: (r.unexpected_before, r.unexpected_after, r.change) for r in outcome_trend(spark.read.parquet(f"{scratch}/log")).collect()}
     assert told == {"k_known": (1, 0, "repaired"), "v_small": (1, 2, "failing"), "k_once": (2, 2, "failing"), "some": (0, 0, "passing")}
+
+
+def test_gates_started_one_by_one_share_a_run_log(spark, scratch):
+    from tablesets import data_dir
+
+    from stratum.plans import gates
+
+    for gate in (gates.gate_dim_seller, gates.gate_daily_orders, gates.gate_dim_seller):
+        gate(spark, data_dir("sf0.001"), f"{scratch}/log")
+    assert sorted(r.asset for r in spark.read.parquet(f"{scratch}/log").collect()) == ["daily_orders", "dim_seller", "dim_seller"]
