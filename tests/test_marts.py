@@ -9,6 +9,7 @@ from stratum.operators import marts
 from stratum.operators.publish import publish_gated
 from stratum.plans import marts as mart_jobs
 from stratum.retail import DAILY_ORDERS_CHECKS, DIM_CUSTOMER, FACT_ORDERS
+from stratum.sources.versions import read_newest
 from stratum.spec import Check
 
 
@@ -56,7 +57,7 @@ def test_blocked_candidate_keeps_the_published_mart(spark, scratch):
     bad = good.withColumn("order_count", F.lit(-1).cast("bigint"))
     second = publish_gated(bad, DAILY_ORDERS_CHECKS, "daily_orders", target, scratch, f"{scratch}/log")
     assert not second.published and second.gate.blocked
-    assert [r["order_count"] for r in spark.read.parquet(target).collect()] == [3]
+    assert [r["order_count"] for r in read_newest(spark, target).collect()] == [3]
     skipped = publish_gated(good, DAILY_ORDERS_CHECKS, "daily_orders", target, scratch, f"{scratch}/log",
                             inputs_pass=False)
     assert not skipped.published and skipped.gate is None
