@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratum.functions.parse import safe_decimal, safe_int, safe_timestamp, utc_day
@@ -66,3 +66,34 @@ def review_arrival_lag(reviews_with_file: DataFrame, orders: DataFrame, epoch: d
         orders.select("order_id", purchase_window.cast("int").alias("purchase_window")), "order_id")
     return joined.groupBy((F.col("file_window") - F.col("purchase_window")).cast("int").alias("lag_windows")) \
         .agg(F.count(F.lit(1)).alias("reviews"))
+
+
+def column_profile(table_name: str, raw: DataFrame) -> DataFrame:
+    """Per column: rows, nulls and different values; for text also blanks, lengths in characters and the most frequent value.
+
+    NaN equals NaN and 0 equals -0. Of equally frequent values the least by code point is named. The table is read once,
+    and each task counts its values before they are shuffled, so a frequent value costs one row per task.
+    """
+    def as_text(name: str, kind: str) -> Column:
+        # Adding 0 turns -0 into 0.
+        value = F.col(f"`{name}`")
+        return (value + F.lit(0.0) if kind in ("double", "float") else value).cast("string")
+
+    kinds = dict(raw.dtypes)
+    cells = F.array(*(F.struct(F.lit(i).alias("i"), as_text(c, kind).alias("value")) for i, (c, kind) in enumerate(kinds.items())))
+    counted = raw.select(F.inline(cells)).groupBy("i", "value").agg(F.count(F.lit(1)).alias("n"))
+    value, known = F.col("value"), F.col("value").isNotNull()
+    found = counted.groupBy("i").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(known, 0).otherwise(F.col("n"))).alias("nulls"), F.count("value").alias("distinct_values"),
+        F.sum(F.when(value.rlike(r"^[ \t\r\n]*\z"), F.col("n")).otherwise(0)).alias("blank_values"),
+        F.min(F.length("value")).alias("min_length"), F.max(F.length("value")).alias("max_length"),
+        F.min(F.when(known, F.struct((-F.col("n")).alias("n"), "value"))).alias("top"))
+    names = raw.sparkSession.createDataFrame([(i, c, kind == "string") for i, (c, kind) in enumerate(kinds.items())],
+                                             "i int, column_name string, is_text boolean")
+    text_only = lambda c: F.when(F.col("is_text"), c)
+    count = lambda c: F.coalesce(F.col(c), F.lit(0)).alias(c)
+    return names.join(found, "i", "left").select(
+        F.lit(table_name).alias("table_name"), "column_name", count("rows"), count("nulls"), count("distinct_values"),
+        text_only(F.coalesce("blank_values", F.lit(0))).alias("blank_values"),
+        *(text_only(F.col(c)).alias(c) for c in ("min_length", "max_length")),
+        text_only(F.col("top")["value"]).alias("top_value"), text_only(-F.col("top")["n"]).alias("top_count"))

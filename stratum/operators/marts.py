@@ -10,7 +10,7 @@ join into a broadcast only when the measured side is small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -202,3 +202,50 @@ def sales_wide_table(lines: DataFrame, orders: DataFrame, customers: DataFrame,
         .select("order_id", "order_item_id", "order_date", "order_status", "days_to_delivery", "customer_unique_id",
                 "customer_state", "seller_id", "seller_state", "product_id", "product_category_name", "category_english",
                 "price", "freight_value")
+
+
+EARTH_RADIUS_KM = 6371
+
+
+def distance_km(lat: Column, lng: Column, other_lat: Column, other_lng: Column) -> Column:
+    """Great-circle distance between two points in degrees; null if one is missing, NaN or beyond the poles or the date line."""
+    def half_chord(a: Column, b: Column) -> Column:
+        return F.pow(F.sin(F.radians(b - a) / 2), F.lit(2))
+
+    h = half_chord(lat, other_lat) + F.cos(F.radians(lat)) * F.cos(F.radians(other_lat)) * half_chord(lng, other_lng)
+    on_earth = (F.greatest(F.abs(lat), F.abs(other_lat)) <= 90) & (F.greatest(F.abs(lng), F.abs(other_lng)) <= 180)
+    there = lat.isNotNull() & lng.isNotNull() & other_lat.isNotNull() & other_lng.isNotNull()
+    return F.when(there & on_earth, 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(h, F.lit(1.0)))))
+
+
+def shipping_routes(lines: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame, points: DataFrame) -> DataFrame:
+    """Per seller state and customer state: lines, freight, mean days to delivery and mean distance between the zip codes' centres.
+
+    Every line counts, under a null state where its seller, order or customer isn't known. Lines are summed up before each join, to
+    one row per order and seller, then per seller and customer zip code, then per pair of zip codes.
+    """
+    def total(column: str) -> Column:
+        return F.sum(column).alias(column)
+
+    sums = [total("lines"), total("freight"), total("timed_lines"), total("days")]
+    sold = lines.groupBy("order_id", "seller_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("freight_value").cast(REVENUE_TYPE).alias("freight"))
+    timed = F.col("days_to_delivery").isNotNull()
+    sent = sold.join(orders.select("order_id", "customer_id", "days_to_delivery"), "order_id", "left") \
+        .join(customers.select("customer_id", "customer_state", F.col("customer_zip_code_prefix").alias("to_zip")), "customer_id", "left") \
+        .withColumn("timed_lines", F.when(timed, F.col("lines")).otherwise(0)) \
+        .withColumn("days", F.col("lines") * F.col("days_to_delivery")) \
+        .groupBy("seller_id", "customer_state", "to_zip").agg(*sums)
+    routes = sent.join(sellers.select("seller_id", "seller_state", F.col("seller_zip_code_prefix").alias("from_zip")), "seller_id", "left") \
+        .groupBy("seller_state", "customer_state", "from_zip", "to_zip").agg(*sums)
+
+    def place(end: str) -> DataFrame:
+        return points.select(F.col("geolocation_zip_code_prefix").alias(f"{end}_zip"), F.col("geolocation_lat").alias(f"{end}_lat"),
+                             F.col("geolocation_lng").alias(f"{end}_lng"))
+
+    km = distance_km(F.col("from_lat"), F.col("from_lng"), F.col("to_lat"), F.col("to_lng"))
+    return routes.join(place("from"), "from_zip", "left").join(place("to"), "to_zip", "left").withColumn("km", km) \
+        .groupBy("seller_state", "customer_state").agg(
+            total("lines"), F.sum("freight").cast(REVENUE_TYPE).alias("freight"),
+            F.try_divide(F.sum("days"), F.sum("timed_lines")).alias("mean_days_to_delivery"),
+            F.try_divide(F.sum(F.col("km") * F.col("lines")), F.sum(F.when(F.col("km").isNotNull(), F.col("lines")))).alias("mean_distance_km"))

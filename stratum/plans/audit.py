@@ -79,3 +79,9 @@ def late_review_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = fact_current_state(read_table(spark, data_dir, RAW_TABLES["order_reviews"]), FACT_ORDER_REVIEWS,
                                  with_lineage=True)
     return audit.review_arrival_lag(reviews, typed_fact(spark, data_dir, FACT_ORDERS), LANDING_EPOCH)
+
+
+def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the raw tables with its nulls, blanks, lengths and most frequent value, to take rules and thresholds from."""
+    use_utc(spark)
+    return _union([audit.column_profile(name, read_table(spark, data_dir, name)) for name in RAW_TABLES.values()])

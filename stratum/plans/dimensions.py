@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from stratum.operators.checks import GateOutcome, run_gate
 from stratum.operators.current_state import dimension_candidates, dimension_current_state, passing, rejected
+from stratum.operators.history import FIRST, LAST, VERSION, add_snapshot, read_history
 from stratum.operators.quarantine import REASON, REJECTED_AT
 from stratum.operators.upsert import read_if_exists, upsert_by_key
 from stratum.retail import (
@@ -56,6 +57,10 @@ class DimensionTables:
     def typed(self) -> str:
         return f"{self.root}/typed"
 
+    @property
+    def history(self) -> str:
+        return f"{self.root}/history"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
@@ -218,21 +223,12 @@ def later_snapshot(spec: TableSpec) -> str:
     return f"{RAW_TABLES[spec.label]}_later"
 
 
-def key_changes(before: DataFrame, after: DataFrame, spec: TableSpec, tolerance: float = 1e-9) -> DataFrame:
-    """One row: keys added, changed, unchanged and gone between two typed dimensions.
-
-    Null equals null, NaN equals NaN, and floating-point values closer than `tolerance` are equal.
-    """
+def key_changes(before: DataFrame, after: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row: keys added, changed, unchanged and gone between two typed dimensions."""
     rest = [c for c in spec.columns if c not in spec.keys]
     joined = before.select(*spec.keys, F.struct(*rest).alias("old")).join(
         after.select(*spec.keys, F.struct(*rest).alias("new")), list(spec.keys), "full")
-    same = F.lit(True)
-    for c in rest:
-        old, new = F.col("old")[c], F.col("new")[c]
-        equal = old.eqNullSafe(new)
-        if before.schema[c].dataType.typeName() == "double":
-            equal = equal | F.coalesce(F.abs(old - new) < tolerance, F.lit(False))
-        same = same & equal
+    same = same_values(F.col("old"), F.col("new"), before.schema, rest)
     both = F.col("old").isNotNull() & F.col("new").isNotNull()
     return joined.agg(F.count_if(F.col("old").isNull()).alias("added"), F.count_if(both & ~same).alias("changed"),
                       F.count_if(both & same).alias("unchanged"), F.count_if(F.col("new").isNull()).alias("gone"))
@@ -252,6 +248,14 @@ def snapshot_key_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 COORDINATES = ("geolocation_lat", "geolocation_lng")
 
 
+def _in_common_columns(typed: DataFrame, spec: TableSpec, *more: str) -> DataFrame:
+    """Rows of any dimension in the same columns: attributes as text, and coordinates, which only some have."""
+    attributes = [F.col(c).cast("string") for c in spec.columns if c not in spec.keys + COORDINATES]
+    lat, lng = (F.col(c) if c in spec.columns else F.lit(None).cast("double") for c in COORDINATES)
+    return typed.select(F.lit(spec.label).alias("dimension"), F.col(spec.keys[0]).alias("key_value"),
+                        F.array(*attributes).alias("attributes"), lat.alias("lat"), lng.alias("lng"), *more)
+
+
 def load_later_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each dimension's first snapshot, then its later one; every typed row with its attributes as text."""
     root = new_run_folder(spark, "later_snapshots")
@@ -260,9 +264,35 @@ def load_later_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
         tables = DimensionTables(f"{root}/{spec.name}")
         for name in (RAW_TABLES[spec.label], later_snapshot(spec)):
             load_dimension(spark, data_dir, spec, tables, f"{root}/run_log", raw_name=name)
-        attributes = [F.col(c).cast("string") for c in spec.columns if c not in spec.keys + COORDINATES]
-        lat, lng = (F.col(c) if c in spec.columns else F.lit(None).cast("double") for c in COORDINATES)
-        parts.append(typed_dimension(spark, spec, tables).select(
-            F.lit(spec.label).alias("dimension"), F.col(spec.keys[0]).alias("key_value"),
-            F.array(*attributes).alias("attributes"), lat.alias("lat"), lng.alias("lng")))
+        parts.append(_in_common_columns(typed_dimension(spark, spec, tables), spec))
     return reduce(DataFrame.unionByName, parts)
+
+
+def add_to_history(spark: SparkSession, snapshot: DataFrame, spec: TableSpec, tables: DimensionTables, number: int) -> None:
+    """Type a snapshot, put its rejects in quarantine under its number, and apply the rest to the dimension's history."""
+    use_utc(spark)
+    stage = f"{tables.staging}/{SNAPSHOT_ID}={number}"
+    dimension_candidates(snapshot, spec).select(*spec.columns, REASON).write.mode("overwrite").parquet(stage)
+    staged = spark.read.parquet(stage)
+    rejects = rejected(staged)
+    if not rejects.isEmpty():
+        (rejects.withColumn(SNAPSHOT_ID, F.lit(number)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(SNAPSHOT_ID).parquet(tables.quarantine))
+    add_snapshot(spark, passing(staged), tables.history, spec.keys, number)
+    remove(spark, stage)
+
+
+def dimension_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each dimension row over two snapshots, so that reports can use what was true at the time."""
+    root = new_run_folder(spark, "dimension_history")
+    parts = []
+    for spec in DIMENSIONS:
+        tables = DimensionTables(f"{root}/{spec.name}")
+        for number, name in enumerate((RAW_TABLES[spec.label], later_snapshot(spec)), 1):
+            add_to_history(spark, read_table(spark, data_dir, name), spec, tables, number)
+        versions = read_history(spark, tables.history, spec.keys)
+        if versions is not None:
+            parts.append(_in_common_columns(versions, spec, VERSION, FIRST, LAST))
+    none = spark.createDataFrame([], "dimension string, key_value string, attributes array<string>, lat double, lng double, "
+                                     f"{VERSION} int, {FIRST} int, {LAST} int")
+    return reduce(DataFrame.unionByName, parts, none)

@@ -143,3 +143,9 @@ def sales_wide_table(spark: SparkSession, data_dir: str, target: str | None = No
     target = target or f"{new_run_folder(spark, 'sales')}/sales_wide_table"
     write_version(wide, target)
     return read_newest(spark, target)
+
+
+def shipping_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far goods travel between two states, what their freight costs and how long they take."""
+    return marts.shipping_routes(typed_fact(spark, data_dir, FACT_ORDER_ITEMS), typed_fact(spark, data_dir, FACT_ORDERS),
+                                 *[typed_dimension(spark, data_dir, d) for d in (DIM_CUSTOMER, DIM_SELLER, DIM_GEOLOCATION)])

@@ -466,7 +466,70 @@ GATED_MART_PUBLISH_SQL = f"""
 
 FACT_CHANGE_FEED_SQL = " UNION ALL ".join(change_feed_sql(*table) for table in FEED_TABLES)
 
+SHIPPING_ROUTES_SQL = f"""
+    WITH l AS (
+      SELECT s.seller_state, c.customer_state, i.freight_value, o.days_to_delivery,
+             radians(a.geolocation_lat) AS y1, radians(a.geolocation_lng) AS x1,
+             radians(b.geolocation_lat) AS y2, radians(b.geolocation_lng) AS x2,
+             coalesce(abs(a.geolocation_lat) <= 90 AND abs(b.geolocation_lat) <= 90
+                      AND abs(a.geolocation_lng) <= 180 AND abs(b.geolocation_lng) <= 180, FALSE) AS placed
+      FROM ({TYPED_ORDER_ITEMS_SQL}) i LEFT JOIN ({TYPED_ORDERS_SQL}) o USING (order_id)
+      LEFT JOIN ({CUSTOMER_DIMENSION_SQL}) c ON c.customer_id = o.customer_id
+      LEFT JOIN ({SELLER_DIMENSION_SQL}) s ON s.seller_id = i.seller_id
+      LEFT JOIN ({GEOLOCATION_DIMENSION_SQL}) a ON a.geolocation_zip_code_prefix = s.seller_zip_code_prefix
+      LEFT JOIN ({GEOLOCATION_DIMENSION_SQL}) b ON b.geolocation_zip_code_prefix = c.customer_zip_code_prefix)
+    SELECT seller_state, customer_state, count(*) AS lines, sum(freight_value) AS freight,
+           avg(days_to_delivery) AS mean_days_to_delivery,
+           avg(6371 * atan2(sqrt((cos(y2) * sin(x2 - x1)) ** 2 + (cos(y1) * sin(y2) - sin(y1) * cos(y2) * cos(x2 - x1)) ** 2),
+                            sin(y1) * sin(y2) + cos(y1) * cos(y2) * cos(x2 - x1))) FILTER (WHERE placed) AS mean_distance_km
+    FROM l GROUP BY ALL"""
+
+
+def column_profile_sql(table: str, column: str, is_text: bool) -> str:
+    """One row: the profile of a column, each figure by a query of its own."""
+    text = f"""count(*) FILTER (WHERE regexp_full_match({column}, '[ \\t\\r\\n]*')) AS blank_values,
+        min(length({column})) AS min_length, max(length({column})) AS max_length,
+        (SELECT {column} FROM {table} WHERE {column} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS top_value,
+        (SELECT count(*) FROM {table} WHERE {column} IS NOT NULL GROUP BY {column} ORDER BY 1 DESC LIMIT 1) AS top_count"""
+    return f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS rows, count(*) - count({column}) AS nulls,
+        count(DISTINCT {column}) AS distinct_values, {text if is_text else 'NULL, NULL, NULL, NULL, NULL'} FROM {table}"""
+
+
+NOT_TEXT = ("_ingestion_ts", "order_item_id", "payment_sequential", "payment_installments", "geolocation_lat", "geolocation_lng")
+RAW_COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    column_profile_sql(table, column, column not in NOT_TEXT)
+    for tables, lineage in ((FEED_TABLES, ("_source_file", "_ingestion_ts")), (DIMENSION_TABLES, ()))
+    for _, spec, table in tables for column in spec.raw_columns + lineage)
+
+
+def history_sql(dimension: str, spec: TableSpec, raw_table: str) -> str:
+    """Versions of each key over two snapshots: the first, and the second where it is new or differs."""
+    places = [c for c in spec.columns if c.endswith(("_lat", "_lng"))]
+    rest = [c for c in spec.columns if c not in spec.keys]
+    differs = " OR ".join(f"(a.{c} IS DISTINCT FROM b.{c}" + (f" AND coalesce(abs(a.{c} - b.{c}) >= 1e-9, TRUE))" if c in places else ")")
+                          for c in rest)
+    key = spec.keys[0]
+
+    def row(t: str) -> str:
+        texts = ", ".join(f"CAST({t}.{c} AS VARCHAR)" for c in rest if c not in places)
+        lat, lng = (f"{t}.{c}" for c in places) if places else ("CAST(NULL AS DOUBLE)",) * 2
+        return f"SELECT '{dimension}' AS dimension, {t}.{key} AS key_value, [{texts}] AS attributes, {lat} AS lat, {lng} AS lng"
+
+    first, later = typed_dimension_sql(spec, raw_table), typed_dimension_sql(spec, f"{raw_table}_later")
+    joined = f"({first}) a {{}} JOIN ({later}) b ON a.{key} = b.{key}"
+    return f"""
+    {row('a')}, 1 AS version, 1 AS first_snapshot, CASE WHEN b.{key} IS NOT NULL AND ({differs}) THEN 1 END AS last_snapshot
+    FROM {joined.format('LEFT')}
+    UNION ALL {row('b')}, CASE WHEN a.{key} IS NULL THEN 1 ELSE 2 END, 2, NULL FROM {joined.format('RIGHT')}
+    WHERE a.{key} IS NULL OR {differs}"""
+
+
+DIMENSION_HISTORY_SQL = " UNION ALL ".join(history_sql(*table) for table in DIMENSION_TABLES)
+
 ORACLES = {
+    "shipping_routes": SHIPPING_ROUTES_SQL,
+    "raw_column_profile": RAW_COLUMN_PROFILE_SQL,
+    "dimension_history_load": DIMENSION_HISTORY_SQL,
     "fact_change_feed": FACT_CHANGE_FEED_SQL,
     "orders_silver_stream": TYPED_ORDERS_SQL,
     "order_items_silver_stream": TYPED_ORDER_ITEMS_SQL,

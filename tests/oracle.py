@@ -11,7 +11,8 @@ import duckdb
 
 RAW_TABLES = (
     "raw_orders", "raw_order_items", "raw_order_payments", "raw_order_reviews", "raw_customers",
-    "raw_products", "raw_sellers", "raw_geolocation", "raw_category_names",
+    "raw_products", "raw_sellers", "raw_geolocation", "raw_category_names", "raw_customers_later",
+    "raw_products_later", "raw_sellers_later", "raw_geolocation_later", "raw_category_names_later",
 )
 
 
