@@ -59,6 +59,15 @@ def safe_decimal(c: Column | str, type_name: str = MONEY_TYPE) -> Column:
     return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast(type_name))
 
 
+def brazilian_amount(c: Column | str) -> Column:
+    """Text such as `R$ 1.234,50` as plain decimal text, `1234.50`; null for anything else.
+
+    Digits may be grouped in threes by dots, a comma precedes the cents, and spaces around them are ignored.
+    """
+    number = F.regexp_extract(_col(c), r"^ *(?:R\$)? *((?:[0-9]+|[0-9]{1,3}(?:\.[0-9]{3})+)(?:,[0-9]+)?) *\z", 1)
+    return F.when(number != "", F.translate(number, ",.", "."))
+
+
 def safe_int(c: Column | str) -> Column:
     """Integer text to int; decimals such as `4.0`, words and overflow are null."""
     c = _col(c)

@@ -12,9 +12,10 @@ from __future__ import annotations
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratum.functions.parse import brazilian_amount, safe_decimal
 from stratum.operators.change_log import read_latest
 from stratum.operators.current_state import ARRIVAL, SOURCE_FILE, fact_candidates, rejected, typed_rows_by_window, unrecovered
 from stratum.operators.quarantine import REASON, tag_hard_rules
@@ -33,7 +34,8 @@ from stratum.sources.files import window_of_path
 from stratum.sources.tables import read_table, stream_table
 from stratum.sources.versions import write_version
 from stratum.spec import TableSpec
-from stratum.streaming.silver import FactTables, drain_fact_stream, gate_fact_table, typed_rows
+from stratum.streaming.corrections import repair_rejects, withdraw_files
+from stratum.streaming.silver import FactTables, drain_fact_stream, gate_fact_table, quarantine_rows, typed_rows
 
 
 def run_typed_fact_job(spark: SparkSession, data_dir: str, spec: TableSpec, root: str | None = None) -> FactTables:
@@ -164,3 +166,42 @@ def rebuild_orders_with_new_rules(spark: SparkSession, data_dir: str) -> DataFra
         # If the new rules reject every order, the table is empty from now on.
         write_version(stored.limit(0) if valid is None else valid, current.typed)
     return spark.read.parquet(f"{current.root}/changes")
+
+
+def withdraw_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take back the landing file with the most rejects of each feed; every key that loses its row or gets an earlier one back."""
+    parts = []
+    for spec in FACTS:
+        tables = run_typed_fact_job(spark, data_dir, spec)
+        rejects = quarantine_rows(spark, tables)
+        if rejects is None:
+            continue
+        worst = rejects.groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias("n")).agg(F.max(F.struct("n", SOURCE_FILE)).alias("worst"))
+        changed = withdraw_files(read_table(spark, data_dir, RAW_TABLES[spec.label]),
+                                 worst.where("worst is not null").select("worst.*"), spec, tables)
+        parts.append(changed.select(F.lit(spec.label).alias("feed"), "*"))
+    none = spark.createDataFrame([], "feed string, key_values array<string>, change string, source_file string")
+    return reduce(DataFrame.unionByName, parts, none)
+
+
+def _readable(column: str) -> Column:
+    """New text for an amount that the streams can't read."""
+    return F.when(safe_decimal(column).isNull(), brazilian_amount(column))
+
+
+#: Per table with amounts: the reason for rejecting a row without one, that amount, and all amounts to read anew.
+UNREAD_AMOUNTS = ((FACT_ORDER_ITEMS, "price_unparseable", "price", ("price", "freight_value")),
+                  (FACT_ORDER_PAYMENTS, "payment_value_unparseable", "payment_value", ("payment_value",)))
+
+
+def recover_money_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read rejected amounts such as `R$ 1.234,50` anew; the typed rows that this adds or replaces."""
+    parts = []
+    for spec, reason, amount, columns in UNREAD_AMOUNTS:
+        tables = run_typed_fact_job(spark, data_dir, spec)
+        repaired = repair_rejects(read_table(spark, data_dir, RAW_TABLES[spec.label]), spec, tables, reason,
+                                  dict.fromkeys(columns, _readable))
+        parts.append(repaired.select(F.lit(spec.label).alias("feed"), F.array(*(F.col(k).cast("string") for k in spec.keys)).alias("key_values"),
+                                     F.col(SOURCE_FILE).alias("source_file"), F.col(amount).alias("amount"),
+                                     F.col("before")[amount].alias("previous_amount")))
+    return reduce(DataFrame.unionByName, parts)

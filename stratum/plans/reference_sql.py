@@ -526,7 +526,48 @@ def history_sql(dimension: str, spec: TableSpec, raw_table: str) -> str:
 
 DIMENSION_HISTORY_SQL = " UNION ALL ".join(history_sql(*table) for table in DIMENSION_TABLES)
 
+def withdrawn_file_sql(feed: str, spec: TableSpec, raw_table: str) -> str:
+    """Typed rows from the file with the most rejects that are gone or differ once that file is left out."""
+    worst = (f"(SELECT _source_file FROM ({labelled_fact_sql(spec, raw_table)}) WHERE reason IS NOT NULL "
+             "GROUP BY 1 ORDER BY count(*) DESC, 1 DESC LIMIT 1)")
+    after = typed_fact_sql(spec, f"(SELECT * FROM {raw_table} WHERE _source_file NOT IN {worst})", lineage=True)
+    same_key = " AND ".join(f"a.{k} = b.{k}" for k in spec.keys)
+    return f"""
+    SELECT '{feed}' AS feed, [{', '.join(f'CAST(a.{k} AS VARCHAR)' for k in spec.keys)}] AS key_values,
+           CASE WHEN b._source_file IS NULL THEN 'removed' ELSE 'restored' END AS change, b._source_file AS source_file
+    FROM ({typed_fact_sql(spec, raw_table, lineage=True)}) a LEFT JOIN ({after}) b ON {same_key}
+    WHERE a._source_file IN {worst} AND (b._source_file IS NULL OR {' OR '.join(f'a.{c} IS DISTINCT FROM b.{c}' for c in spec.columns)})"""
+
+
+WITHDRAW_BAD_FILES_SQL = " UNION ALL ".join(withdrawn_file_sql(*table) for table in FEED_TABLES)
+
+
+def recovered_amounts_sql(feed: str, spec: TableSpec, raw_table: str, amount: str) -> str:
+    """Each key's latest candidate where that passes only with amounts in Brazilian writing."""
+    labelled = labelled_fact_sql(spec, raw_table)
+    for c in ("price", "freight_value", "payment_value"):
+        bare = f"trim(regexp_replace(trim({c}, ' '), '^R[$]', ''), ' ')"
+        brazilian = (f"CASE WHEN regexp_full_match({bare}, '([0-9]+|[0-9]{{1,3}}([.][0-9]{{3}})+)(,[0-9]+)?') "
+                     f"THEN TRY_CAST(replace(replace({bare}, '.', ''), ',', '.') AS DECIMAL(10,2)) END")
+        labelled = labelled.replace(f"{money(c)} AS {c}", f"coalesce({money(c)}, {brazilian}) AS {c}")
+    keys, lineage = ", ".join(spec.keys), "_source_file, _ingestion_ts"
+    old_reason = f"(SELECT {keys}, {lineage}, reason AS old_reason FROM ({labelled_fact_sql(spec, raw_table)}))"
+    return f"""
+    SELECT '{feed}' AS feed, [{', '.join(f'CAST(n.{k} AS VARCHAR)' for k in spec.keys)}] AS key_values, n._source_file AS source_file,
+           n.{amount} AS amount, p.{amount} AS previous_amount
+    FROM (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY _ingestion_ts DESC, _source_file DESC) AS rn
+          FROM ({labelled}) JOIN {old_reason} USING ({keys}, {lineage}) WHERE reason IS NULL) n
+    LEFT JOIN ({typed_fact_sql(spec, raw_table)}) p ON {' AND '.join(f'n.{k} = p.{k}' for k in spec.keys)}
+    WHERE rn = 1 AND old_reason IS NOT NULL"""
+
+
+RECOVER_MONEY_REJECTS_SQL = " UNION ALL ".join((
+    recovered_amounts_sql("order_items", FACT_ORDER_ITEMS, "raw_order_items", "price"),
+    recovered_amounts_sql("order_payments", FACT_ORDER_PAYMENTS, "raw_order_payments", "payment_value")))
+
 ORACLES = {
+    "withdraw_bad_files": WITHDRAW_BAD_FILES_SQL,
+    "recover_money_rejects": RECOVER_MONEY_REJECTS_SQL,
     "shipping_routes": SHIPPING_ROUTES_SQL,
     "raw_column_profile": RAW_COLUMN_PROFILE_SQL,
     "dimension_history_load": DIMENSION_HISTORY_SQL,

@@ -33,3 +33,9 @@ def read_newest(spark: SparkSession, path: str) -> DataFrame | None:
     """The newest complete version; None if there is none."""
     found = versions(spark, path)
     return spark.read.parquet(f"{path}/{found[-1]}") if found else None
+
+
+def read_all(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of all complete versions together, for lists that only grow; None if there is none."""
+    found = versions(spark, path)
+    return spark.read.parquet(*(f"{path}/{name}" for name in found)) if found else None
