@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -79,6 +80,28 @@ def test_benchmark_words_match_brute_force(spark):
     assert got == sorted(want)
 
 
+def test_benchmark_search_takes_long_repetitive_texts(spark):
+    """Tables of zeros and other filler: few different words, in all orders."""
+    rng = np.random.default_rng(5)
+    items = [(1, "0 " * 5_000), (2, " ".join(rng.choice(["0", "1"], 5_000)))]
+    texts = [(1, "0 " * 100_000), (2, items[1][1] + " 2"), (3, "0 1 " * 50_000), (4, "0 " * 12)]
+    found = find_benchmark_text(spark, documents(spark, texts), spark.createDataFrame(items, "item_id bigint, text string"))
+    before = time.monotonic()
+    got = {r.doc.doc_id: r for r in found.collect()}
+    assert time.monotonic() - before < 30
+    assert (got[1].n_hit, got[4].n_hit, got[4].item_ids) == (100_000, 0, [])
+    assert "1" in got[1].item_ids and got[2].n_hit == 5_000 and "2" in got[2].item_ids
+
+
+def test_benchmark_search_without_documents_or_items_and_with_other_columns(spark):
+    items = spark.createDataFrame([(1, "one two")], "item_id bigint, text string")
+    docs = documents(spark, [(1, "one two three")]).withColumns({c: F.lit(c) for c in ("found", "doc", "n_words", "hits", "item_ids")})
+    row = find_benchmark_text(spark, docs, items).first()
+    assert (row.n_words, row.n_hit, row.item_ids, row.doc.found, row.doc.doc) == (3, 2, ["1"], "found", "doc")
+    assert find_benchmark_text(spark, docs.limit(0), items).count() == 0
+    assert find_benchmark_text(spark, docs, items.limit(0)).first().n_hit == 0
+
+
 def test_personal_spans_of_odd_texts(spark):
     texts = ["a@b.com_x@y.org", "1.2.3.4.5 256.1.1.1", "12--4111 1111-1111 1111", "é😀+49 123 45678 9", "a" * 50_000, "a@" + "b." * 20_000 + "c",
              None, "", "GB82 WEST 1234 5698 7654 32", "my SSN: 123-45-6789", "123-45-6789"]
