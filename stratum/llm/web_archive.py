@@ -29,10 +29,15 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = "kind string, record_id string, capture_id string, target string, page_id bigint, refers_to bigint, payload_bytes bigint, payload_digest string, payload binary"
 
 
+def _now():
+    """The time of writing, the same in all records of a run."""
+    return F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+
+
 def _record(kind, record_id, block, *headers):
     """One WARC record as a string column, without the empty lines that end it."""
     lines = [F.lit("WARC/1.1"), F.concat(F.lit("WARC-Type: "), kind), F.concat(F.lit("WARC-Record-ID: <"), record_id, F.lit(">")),
-             *headers, F.concat(F.lit("Content-Length: "), F.octet_length(block))]
+             F.concat(F.lit("WARC-Date: "), _now()), *headers, F.concat(F.lit("Content-Length: "), F.octet_length(block))]
     return F.concat(F.concat_ws("\r\n", *lines), F.lit(END), block)
 
 
@@ -42,12 +47,13 @@ def write_archives(pages: DataFrame, path: str) -> None:
     Null html is an empty payload and a null url an empty target. Of equal payloads of
     1000 bytes or more, the capture with the largest page_id is the response and
     others revisit it; rows that repeat that page_id are all responses. Rows
-    without a page_id never serve as the original of others.
+    without a page_id never serve as the original of others. A revisit names the address and date of its original.
     """
     rows = pages.select("page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "").alias("url"),
                         F.coalesce("html", F.lit("")).alias("html")).withColumn("digest", F.sha1(F.col("html").cast("binary")))
     originals = (rows.where(F.octet_length("html") >= REVISIT_FROM_BYTES).groupBy("digest")
-                 .agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n"))
+                 .agg(F.max(F.struct("page_id", "url")).alias("first"), F.count("*").alias("n")).where("n > 1")
+                 .select("digest", F.col("first.page_id").alias("original"), F.col("first.url").alias("original_url")))
     known = rows.join(originals, "digest", "left").withColumn("capture", F.expr("uuid()"))
     revisit = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original"))
     urn = lambda part: F.concat(F.lit("urn:uuid:"), "capture", F.lit(part))
@@ -60,7 +66,9 @@ def write_archives(pages: DataFrame, path: str) -> None:
         END,
         _record(F.lit("request"), urn("-request"), F.concat(F.lit("GET "), "url", F.lit(" HTTP/1.1" + END)), target, concurrent),
         _record(F.when(revisit, "revisit").otherwise("response"), urn(""), answer, target,
-                F.concat(F.lit("WARC-Payload-Digest: sha1:"), "digest"), F.when(revisit, F.lit(f"WARC-Profile: {PROFILE}"))),
+                F.concat(F.lit("WARC-Payload-Digest: sha1:"), "digest"), F.when(revisit, F.lit(f"WARC-Profile: {PROFILE}")),
+                F.when(revisit, F.concat(F.lit("WARC-Refers-To-Target-URI: "), "original_url")),
+                F.when(revisit, F.concat(F.lit("WARC-Refers-To-Date: "), _now()))),
         _record(F.lit("metadata"), urn("-metadata"), about, target, concurrent))
     (known.select(records.alias("value")).write.option("lineSep", END).option("compression", "gzip")
      .option("maxRecordsPerFile", CAPTURES_PER_ARCHIVE).text(path))

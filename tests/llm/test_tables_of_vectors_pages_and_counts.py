@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 from itertools import product
@@ -83,3 +84,16 @@ def test_totals_follow_changes_and_ignore_repeats(spark, scratch):
     for _ in range(2):
         commit_changes(deletes(counted(c)).unionByName(revisions(counted(b), counted(("web", "en", "v1", 6)))), scratch, 2)
     assert [tuple(r) for r in token_totals(spark, scratch).collect()] == [("web", "en", "v1", 2, 16)]
+
+
+def test_archive_records_have_the_headers_that_the_format_requires(spark, scratch):
+    pages = [(1, "http://a.example/", "x" * 2000), (2, "http://b.example/", "x" * 2000), (3, None, None)]
+    write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string"), f"{scratch}/w")
+    archives = [gzip.decompress(bytes(r.content)).decode() for r in spark.read.format("binaryFile").load(f"{scratch}/w").collect()]
+    heads = [dict(line.split(": ", 1) for line in part.split("\r\n\r\n")[0].split("\r\n")[1:])
+             for archive in archives for part in archive.split("WARC/1.1")[1:]]
+    assert len(heads) == 9
+    assert all({"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} <= head.keys() for head in heads)
+    assert all(re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", head["WARC-Date"]) for head in heads)
+    revisit, = (head for head in heads if head["WARC-Type"] == "revisit")
+    assert revisit["WARC-Refers-To-Target-URI"] == "http://b.example/" and revisit["WARC-Refers-To-Date"] == revisit["WARC-Date"]
