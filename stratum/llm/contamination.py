@@ -95,7 +95,9 @@ class Windows:
 
     def find(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where windows start in a text, and the items that have one of them."""
-        here = np.flatnonzero(self.rare[text])
+        here, none = np.flatnonzero(self.rare[text]), np.array([], int)
+        if not len(here):
+            return none, none
         possible = np.zeros(max(len(text) - self.length + 1, 0), bool)
         for at in range(self.length):
             starts = here[self.asked[at, text[here]]] - at
@@ -103,9 +105,13 @@ class Windows:
         starts = np.flatnonzero(possible)
         digests = _digests(text, starts, self.factors)
         window = np.minimum(np.searchsorted(self.digests, digests), len(self.digests) - 1)
-        found = (self.digests[window] == digests) & _equal(text, starts, self.words, self.starts[window], self.length)
+        alike = self.digests[window] == digests
+        starts, window = starts[alike], window[alike]
+        if not len(starts):
+            return none, none
+        found = _equal(text, starts, self.words, self.starts[window], self.length)
         owners = [self.owners[self.bounds[w]:self.bounds[w + 1]] for w in np.unique(window[found])]
-        return starts[found], np.unique(np.concatenate(owners)) if owners else np.array([], int)
+        return starts[found], np.unique(np.concatenate([none, *owners]))
 
 
 class ItemIndex:
@@ -129,7 +135,7 @@ class ItemIndex:
         """Positions of text words inside any occurrence of a window, and the items that occur."""
         if self.numbers.keys().isdisjoint(text):
             return np.array([], int), set()
-        known = np.fromiter((self.numbers.get(w, 0) for w in text), np.int32, len(text))
+        known = np.fromiter(map(self.numbers.get, text, itertools.repeat(0)), np.int32, len(text))
         change, items = np.zeros(len(text) + 1, np.int64), set()
         for windows in self.windows:
             starts, owners = windows.find(known)
