@@ -38,9 +38,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
     groups = fingerprint_groups(spark, docs, SHINGLE_WORDS, max_distance=3)
     first = groups.where("doc_id = component_id").groupBy("component", "doc_id").agg(F.min("print").alias("print")).drop("component")
     # One shuffle of the texts serves the join and the choice among copies.
-    named = docs.where("doc_id is not null").withColumn("print", fingerprint_column(F.col("text"), SHINGLE_WORDS))
+    named = docs.where("doc_id is not null").select(
+        "doc_id", fingerprint_column(F.col("text"), SHINGLE_WORDS).alias("print"), F.struct("*").alias("doc"))
     kept = named.join(first, ["doc_id", "print"]).dropDuplicates(["doc_id", "print"])
-    return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    return kept.select("doc.*").unionByName(docs.where("doc_id is null"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -246,3 +246,11 @@ def test_different_texts_of_one_id_all_stay(spark, scratch):
     docs = documents(spark, [(5, one), (5, two), (5, two), (6, two), (2, three), (5, three), (None, one)])
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, scratch)
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(5, one), (5, two), (2, three), (0, one)])
+
+
+def test_near_duplicates_keep_other_columns_whatever_their_names(spark, scratch):
+    docs = documents(spark, [(1, "a b c d"), (2, "a b c d"), (None, "x")]).withColumns({c: F.lit(c) for c in ("print", "doc", "component")})
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, scratch)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.print, r.doc, r.component) for r in kept.collect()) == [
+        (0, "print", "doc", "component"), (1, "print", "doc", "component")]
