@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from stratum.operators.checks import GateOutcome, run_gate
 from stratum.operators.current_state import dimension_candidates, dimension_current_state, passing, rejected
-from stratum.operators.history import FIRST, LAST, VERSION, add_snapshot, read_history
+from stratum.operators.history import FIRST, LAST, VERSION, add_snapshot, read_history, same_values
 from stratum.operators.quarantine import REASON, REJECTED_AT
 from stratum.operators.upsert import read_if_exists, upsert_by_key
 from stratum.retail import (

@@ -12,8 +12,8 @@ from stratum.operators import marts
 from stratum.operators.checks import offending_rows, validate
 from stratum.operators.current_state import fact_candidates, unrecovered
 from stratum.plans import facts, gates
-from stratum.plans.dimensions import key_changes
-from stratum.retail import DIM_GEOLOCATION, FACT_ORDER_PAYMENTS
+from stratum.plans.dimensions import key_changes, snapshot_key_changes
+from stratum.retail import DIM_GEOLOCATION, DIMENSIONS, FACT_ORDER_PAYMENTS, RAW_TABLES
 from stratum.spec import Check
 
 
@@ -64,6 +64,16 @@ def test_key_changes_ignore_rounding_and_treat_nulls_as_equal(spark):
     assert rows(key_changes(a.limit(0), b.limit(0), DIM_GEOLOCATION)) == [(0, 0, 0, 0)]
 
 
+def test_every_dimension_has_its_key_changes(spark, scratch):
+    for spec in DIMENSIONS:
+        for name, keys in ((RAW_TABLES[spec.label], "a b"), (f"{RAW_TABLES[spec.label]}_later", "b c d")):
+            no_values = [[key, *[None] * (len(spec.raw_columns) - 1)] for key in keys.split()]
+            spark.createDataFrame(no_values, spec.raw_ddl).write.parquet(f"{scratch}/{name}.parquet")
+    found = {r.dimension: tuple(r)[1:] for r in snapshot_key_changes(spark, scratch).collect()}
+    assert set(found) == {spec.label for spec in DIMENSIONS}
+    assert found["customer"] == found["product"] == (2, 0, 1, 1)
+
+
 def test_offending_rows_add_up_to_the_unexpected_counts(spark):
     df = spark.createDataFrame([("a", 1, 5.0), ("a", 1, float("nan")), (None, None, 50.0), ("b", None, None), (None, 2, 1.0), (None, 2, 2.0)],
                                "k string, n int, x double")
