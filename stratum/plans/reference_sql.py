@@ -502,12 +502,31 @@ RAW_COLUMN_PROFILE_SQL = " UNION ALL ".join(
     for _, spec, table in tables for column in spec.raw_columns + lineage)
 
 
+def differing_rows_sql(spec: TableSpec) -> str:
+    """Whether the typed rows a and b of one key differ; coordinates do from a distance of 1e-9 degrees on."""
+    places = [c for c in spec.columns if c.endswith(("_lat", "_lng"))]
+    return " OR ".join(f"(a.{c} IS DISTINCT FROM b.{c}" + (f" AND coalesce(abs(a.{c} - b.{c}) >= 1e-9, TRUE))" if c in places else ")")
+                       for c in spec.columns if c not in spec.keys)
+
+
+def key_changes_sql(dimension: str, spec: TableSpec, raw_table: str) -> str:
+    """One row: keys that the later snapshot adds, changes, leaves alone and no longer has."""
+    a, b, differs = f"a.{spec.keys[0]}", f"b.{spec.keys[0]}", differing_rows_sql(spec)
+    return f"""
+    SELECT '{dimension}' AS dimension, count(*) FILTER (WHERE {a} IS NULL) AS added,
+        count(*) FILTER (WHERE {a} = {b} AND ({differs})) AS changed,
+        count(*) FILTER (WHERE {a} = {b} AND NOT ({differs})) AS unchanged, count(*) FILTER (WHERE {b} IS NULL) AS gone
+    FROM ({typed_dimension_sql(spec, raw_table)}) a FULL JOIN ({typed_dimension_sql(spec, f"{raw_table}_later")}) b ON {a} = {b}"""
+
+
+SNAPSHOT_KEY_CHANGES_SQL = " UNION ALL ".join(key_changes_sql(*table) for table in DIMENSION_TABLES)
+
+
 def history_sql(dimension: str, spec: TableSpec, raw_table: str) -> str:
     """Versions of each key over two snapshots: the first, and the second where it is new or differs."""
     places = [c for c in spec.columns if c.endswith(("_lat", "_lng"))]
     rest = [c for c in spec.columns if c not in spec.keys]
-    differs = " OR ".join(f"(a.{c} IS DISTINCT FROM b.{c}" + (f" AND coalesce(abs(a.{c} - b.{c}) >= 1e-9, TRUE))" if c in places else ")")
-                          for c in rest)
+    differs = differing_rows_sql(spec)
     key = spec.keys[0]
 
     def row(t: str) -> str:
@@ -571,6 +590,7 @@ ORACLES = {
     "shipping_routes": SHIPPING_ROUTES_SQL,
     "raw_column_profile": RAW_COLUMN_PROFILE_SQL,
     "dimension_history_load": DIMENSION_HISTORY_SQL,
+    "snapshot_key_changes": SNAPSHOT_KEY_CHANGES_SQL,
     "fact_change_feed": FACT_CHANGE_FEED_SQL,
     "orders_silver_stream": TYPED_ORDERS_SQL,
     "order_items_silver_stream": TYPED_ORDER_ITEMS_SQL,
