@@ -21,10 +21,17 @@ from stratum.spec import TableSpec
 from stratum.streaming.silver import PROCESSED_AT, FactTables, quarantine_rows, without_withdrawn
 
 
+KEY_HASH = "__key_hash"
+
+
 def _key_values(spec: TableSpec) -> Column:
     return F.array(*(F.col(k).cast("string") for k in spec.keys)).alias("key_values")
 
 
+def _key_hash(spec: TableSpec) -> Column:
+    return F.xxhash64(*(F.col(k).cast("string") for k in spec.keys)).alias(KEY_HASH)
+
+
 def withdraw_files(raw: DataFrame, files: DataFrame, spec: TableSpec, tables: FactTables) -> DataFrame:
     """Take back the landing files named in `files` (_source_file), as if the typed stream had never seen them.
 
@@ -40,14 +47,19 @@ def withdraw_files(raw: DataFrame, files: DataFrame, spec: TableSpec, tables: Fa
     if typed is None:
         return spark.createDataFrame([], "key_values array<string>, change string, source_file string")
 
-    taken = typed.join(files, SOURCE_FILE, "left_semi")
-    others = without_withdrawn(raw, tables).join(taken.select(*keys), keys, "left_semi")
-    standing = latest_per_key(passing(fact_candidates(others, spec)), keys, ARRIVAL).withColumn(PROCESSED_AT, F.current_timestamp())
+    # Both are few rows and stored, so that the whole tables are read for them once, and aren't shuffled to find them.
+    write_version(typed.join(files, SOURCE_FILE, "left_semi").withColumn(KEY_HASH, _key_hash(spec)), tables.taken_back)
+    taken = read_newest(spark, tables.taken_back)
+    # Hashes of many keys still fit a broadcast. Of the rows that they let through, the keys then decide.
+    near = without_withdrawn(raw, tables).withColumn(KEY_HASH, _key_hash(spec)).join(taken.select(KEY_HASH), KEY_HASH, "left_semi")
+    others = near.join(taken.select(*keys), keys, "left_semi")
+    write_version(latest_per_key(passing(fact_candidates(others, spec)), keys, ARRIVAL).withColumn(PROCESSED_AT, F.current_timestamp()),
+                  tables.standing)
+    standing = read_newest(spark, tables.standing)
     if not taken.isEmpty():
         kept = typed.join(files, SOURCE_FILE, "left_anti")
         write_version(kept.unionByName(standing.select(kept.columns)), tables.typed, WHOLE)
 
-    # Versions of a table are never deleted, so `taken` still reads the rows from before.
     values = [c for c in spec.columns if c not in keys]
     both = taken.select(*keys, F.struct(*values).alias("before")).join(
         standing.select(*keys, F.struct(*values).alias("after"), SOURCE_FILE), keys, "left")

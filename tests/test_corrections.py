@@ -44,6 +44,13 @@ def test_withdrawn_file_is_undone_once_and_never_applied_again(spark, stored):
     assert "f2" not in {r[0] for r in quarantine_rows(spark, tables).select("_source_file").collect()}
 
 
+def test_changes_by_a_withdrawal_are_told_without_reading_the_raw_table_again(spark, scratch, stored):
+    raw, tables = stored
+    raw.write.parquet(f"{scratch}/kept_raw")
+    changed = withdraw_files(spark.read.parquet(f"{scratch}/kept_raw"), spark.createDataFrame([("f2",)], "_source_file string"), PAYMENTS, tables)
+    assert changed.inputFiles() and not [f for f in changed.inputFiles() if "/kept_raw/" in f]
+
+
 def test_repaired_amounts_take_their_place_in_order_of_arrival(spark, stored):
     raw, tables = stored
     def repair():
