@@ -8,6 +8,7 @@ import io
 import pytest
 
 from stratum.operators.checks import run_gate, validate
+from stratum.session import side_by_side
 from stratum.spec import Check
 
 
@@ -113,3 +114,11 @@ def test_gates_started_one_by_one_share_a_run_log(spark, scratch):
     for gate in (gates.gate_dim_seller, gates.gate_daily_orders, gates.gate_dim_seller):
         gate(spark, data_dir("sf0.001"), f"{scratch}/log")
     assert sorted(r.asset for r in spark.read.parquet(f"{scratch}/log").collect()) == ["daily_orders", "dim_seller", "dim_seller"]
+
+
+def test_gates_that_run_at_the_same_time_share_a_log(spark, scratch):
+    checks = [Check("nn", "not_null", ("id",))]
+    gate = lambda asset: lambda: run_gate(spark.range(3), checks, asset, f"{scratch}/{asset}", f"{scratch}/log")
+    outcomes = side_by_side(spark, [gate(f"t{i}") for i in range(12)])
+    assert [o.asset for o in outcomes] == [f"t{i}" for i in range(12)]
+    assert sorted(r.asset for r in spark.read.parquet(f"{scratch}/log").collect()) == sorted(o.asset for o in outcomes)
