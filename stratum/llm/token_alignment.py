@@ -5,8 +5,8 @@ token of one side is linked to every token of the other. How often two ids are l
 documents, tells which token of one vocabulary stands for which of the other.
 
 All steps work on whole batches as Arrow columns: token lists are flattened with the index of their
-document, running sums of token lengths give the places where tokens end, a hash join on (document,
-end) finds the common ones, and each batch counts its own id pairs, which Spark then adds up. The most common
+document, running sums of token lengths give the places where tokens end, those of one side are marked to
+find the common ones, and each batch counts its own id pairs, which Spark then adds up. The most common
 pairs travel to the tasks as a table of bounded size; the rest, of which none is common, meet in a join.
 """
 
@@ -16,12 +16,14 @@ import hashlib
 import json
 import os
 from collections.abc import Iterator
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,10 @@ from stratum.sources.tables import read_table
 BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Characters encoded at once, which bounds the memory that tokens take. A longer text stands alone.
 CHARACTERS_AT_ONCE = 1 << 19
+#: The split pattern of the byte-level vocabulary. It runs out of stack on blanks by the hundred thousand,
+#: so texts of more than PATTERN_CHARACTERS are split without it.
+SPLIT_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+PATTERN_CHARACTERS = 1 << 16
 #: Most id pairs that are sent to every task, at 17 bytes each.
 COMMON_PAIRS = 1 << 20
 ALIGNED = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, pairs array<bigint>, times array<bigint>"
@@ -68,8 +74,11 @@ class Aligner:
     """Aligns batches of texts by the ids of a byte-level vocabulary and those of a piece model, given as its file's content."""
 
     def __init__(self, ranks: dict[bytes, int], pieces: bytes):
-        self.a, self.b = Codec(ranks), sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        byte_level = [self.a.tokens.get(i, b"") for i in range(max(self.a.tokens) + 1)]
+        self.ranks, self.b = ranks, sentencepiece.SentencePieceProcessor(model_proto=pieces)
+        self.a = tiktoken.Encoding("byte level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        byte_level = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            byte_level[i] = token
         self.tokens = [pa.array(t, pa.binary()) for t in (byte_level, piece_tokens(self.b))]
         self.lengths = [pc.binary_length(t).cast(pa.int64()) for t in self.tokens]
         self.width = len(self.tokens[1])
@@ -77,6 +86,15 @@ class Aligner:
         self.written = pa.array([f"{i}{mark}" for mark in ",|;" for i in range(most)])
         self.marks = {mark: at * most for at, mark in enumerate(",|;")}
 
+    @cached_property
+    def long_texts(self) -> Codec:
+        return Codec(self.ranks)
+
+    def _byte_level(self, text: str) -> np.ndarray:
+        if len(text) > PATTERN_CHARACTERS:
+            return next(self.long_texts.encode([text]))
+        return self.a.encode_to_numpy(text, disallowed_special=())
+
     def _same(self, lists: pa.ListArray, tokens: pa.Array, texts: list[bytes]) -> list[bool]:
         """Whether each text's tokens join to the text."""
         taken = tokens.take(lists.flatten())
@@ -87,7 +105,7 @@ class Aligner:
     def align(self, texts: list[str]) -> dict[str, pa.Array]:
         """Per text the counts, the digest and the distinct linked pairs (a * width + b) with their number of links."""
         spaced = [" " + t for t in texts]
-        both = [_lists(list(self.a.encode(spaced))), _lists(self.b.encode(texts, num_threads=1))]
+        both = [_lists(list(map(self._byte_level, spaced))), _lists(self.b.encode(texts, num_threads=1))]
         raw = [t.encode() for t in spaced]
         whole = pa.array([bool(text) and a and b for text, a, b in zip(texts, *(self._same(x, t, raw) for x, t in zip(both, self.tokens)))])
         both = [pc.if_else(whole, x, pa.scalar([], x.type)) for x in both]
@@ -96,13 +114,20 @@ class Aligner:
         # Both sides of a text have equally many bytes, and at least one. So running sums over the whole batch agree,
         # and each names a text and a place in it.
         ends = [pc.cumulative_sum(length.take(i)) for length, i in zip(self.lengths, ids)]
-        common = pa.table([docs, ends[0]], ["doc", "end"]).join(pa.table([ends[1]], ["end"]), "end", join_type="inner", use_threads=False).sort_by("end")
-        cuts, n_groups = common["end"].to_numpy(), np.bincount(common["doc"].to_numpy(), minlength=len(texts))
-        group = [np.searchsorted(cuts, e.to_numpy()) for e in ends]
+        ids, ends = ([x.to_numpy() for x in side] for side in (ids, ends))
+        ended = np.zeros(max((int(e[-1]) for e in ends if len(e)), default=0) + 1, bool)
+        ended[ends[1]] = True
+        common = ended[ends[0]]
+        cuts, group_doc = ends[0][common], docs.to_numpy()[common].astype(np.int64)
+        n_groups = np.bincount(group_doc, minlength=len(texts))
+        # The group of a token is the number of common ends before its own end.
+        before = np.zeros(len(ended), np.int32)
+        before[cuts[:-1] + 1] = 1
+        np.cumsum(before, out=before)
+        group = [before[e] for e in ends]
         in_group = [np.bincount(g, minlength=len(cuts)) for g in group]
-        group_doc = common["doc"].to_numpy().astype(np.int64)
 
-        pairs = self._pairs(ids, group, group_doc)
+        pairs = self._pairs(ids, group, in_group, group_doc)
         n_pairs = np.bincount(pairs["doc"].to_numpy(), minlength=len(texts))
         listed = lambda name: pa.ListArray.from_arrays(pa.array(_starts(n_pairs), pa.int32()), pairs[name].combine_chunks())
         links = np.zeros(len(texts), np.int64)
@@ -110,23 +135,33 @@ class Aligner:
         return {"n_a": pa.array(sizes[0], pa.int64()), "n_b": pa.array(sizes[1], pa.int64()), "n_groups": pa.array(n_groups), "n_links": pa.array(links),
                 "groups_sha256": self._digests(ids, group, in_group, sizes), "pairs": listed("pair"), "times": listed("times")}
 
-    def _pairs(self, ids: list[pa.Array], group: list[np.ndarray], group_doc: np.ndarray) -> pa.Table:
+    def _pairs(self, ids: list[np.ndarray], group: list[np.ndarray], in_group: list[np.ndarray], group_doc: np.ndarray) -> pa.Table:
         """Distinct linked id pairs of each text, by text. Repeated ids of a group are counted, not paired one by one."""
+        all_pairs = len(self.tokens[0]) * self.width
         def counted(keys: np.ndarray, times) -> tuple[np.ndarray, np.ndarray]:
             found = pa.table([pa.array(keys), times], ["key", "times"]).group_by("key", use_threads=False).aggregate([("times", "sum")])
             return found["key"].to_numpy(), found["times_sum"].to_numpy()
 
-        sides = []
+        # In most groups one side is a single token, which all tokens of the other side are linked to.
+        first = [_starts(n)[:-1] for n in in_group]
+        one_b = in_group[1][group[0]] == 1
+        one_a = (in_group[0][group[1]] == 1) & (in_group[1][group[1]] > 1)
+        alone = [group[0][one_b], group[1][one_a]]
+        linked = [group_doc[alone[0]] * all_pairs + ids[0][one_b] * self.width + ids[1][first[1][alone[0]]],
+                  group_doc[alone[1]] * all_pairs + ids[0][first[0][alone[1]]] * self.width + ids[1][one_a]]
+
+        sides, several = [], (in_group[0] > 1) & (in_group[1] > 1)
         for g, i, name, width in zip(group, ids, "ab", map(len, self.tokens)):
-            key, times = counted(g * width + i.to_numpy(), pa.array(np.ones(len(g), np.int64)))
+            rest = several[g]
+            key, times = counted(g[rest].astype(np.int64) * width + i[rest], pa.array(np.ones(int(rest.sum()), np.int64)))
             sides.append(pa.table([key // width, key % width, times], ["group", name, f"n_{name}"]))
         met = sides[0].join(sides[1], "group", join_type="inner", use_threads=False)
-        all_pairs = len(self.tokens[0]) * self.width
-        pair = met["a"].to_numpy() * self.width + met["b"].to_numpy()
-        key, times = counted(group_doc[met["group"].to_numpy()] * all_pairs + pair, pc.multiply(met["n_a"], met["n_b"]))
+        linked.append(group_doc[met["group"].to_numpy()] * all_pairs + met["a"].to_numpy() * self.width + met["b"].to_numpy())
+        single = np.ones(len(linked[0]) + len(linked[1]), np.int64)
+        key, times = counted(np.concatenate(linked), pa.array(np.append(single, pc.multiply(met["n_a"], met["n_b"]).to_numpy())))
         return pa.table([key // all_pairs, key % all_pairs, times], ["doc", "pair", "times"]).sort_by("doc")
 
-    def _digests(self, ids: list[pa.Array], group: list[np.ndarray], in_group: list[np.ndarray], sizes: list[np.ndarray]) -> pa.Array:
+    def _digests(self, ids: list[np.ndarray], group: list[np.ndarray], in_group: list[np.ndarray], sizes: list[np.ndarray]) -> pa.Array:
         """SHA-256 of `a1,a2|b1;a3|b2,b3` per text, empty for texts without tokens."""
         before = [_starts(n) for n in in_group]
         written = np.zeros(sum(map(len, ids)), np.int64)
@@ -135,7 +170,7 @@ class Aligner:
             last = own + 1 == before[side][group[side] + 1]
             # A group's tokens of the first side come before those of the second.
             place = own + before[other][group[side] + side]
-            written[place] = ids[side].to_numpy() + np.where(last, self.marks[closing], self.marks[","])
+            written[place] = ids[side] + np.where(last, self.marks[closing], self.marks[","])
         text = self.written.take(pa.array(written))
         places = np.frombuffer(text.buffers()[1], np.int32)[_starts(sizes[0] + sizes[1])] if len(text) else np.zeros(len(sizes[0]) + 1, int)
         joined = memoryview(text.buffers()[2] or b"")

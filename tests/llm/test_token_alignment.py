@@ -66,3 +66,10 @@ def test_no_texts_and_repeated_rows(spark):
     got = token_alignment.align_tokens(spark, table, *FILES).collect()
     assert sorted(str(r.doc_id) for r in got) == ["1", "1", "None"] and len({(r.n_links, r.count_sum) for r in got}) == 1 and got[0].count_sum == 3 * got[0].n_links
     assert token_alignment.align_tokens(spark, table.limit(0), *FILES).count() == 0
+
+
+def test_long_runs_of_blanks_are_split_like_short_ones(spark):
+    texts = ["a" + blanks * 400_000 + "b c" for blanks in (" ", "\n \t")] + ["the " * 20_000 + "end"]
+    whole = token_alignment.align_tokens(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), *FILES)
+    got = {r.doc_id: (r.n_a, r.n_groups) for r in whole.collect()}
+    assert got[2] == (20_001, 20_001) and all(got[i][0] > 0 for i in (0, 1))
